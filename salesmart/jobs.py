@@ -158,27 +158,27 @@ def register_and_query_tables(spark: SparkSession, folder: str,
 
 
 def restart_load_after_stop(spark: SparkSession, folder: str, first_stop: int = 3,
-                            second_stop: int = 7) -> DataFrame:
-    """Load deliveries one at a time, stopping twice (once mid-delivery), then finish.
-
-    The first run stops after ``first_stop`` deliveries. The second stops
-    while writing: the next sales delivery's landing is written but the
-    delivery is not completed. The final run resumes and must give the rows
-    of one uninterrupted load.
+                            second_stop: int = 6) -> DataFrame:
+    """Load deliveries in arrival order, stopping twice (once mid-delivery), then finish.
+
+    The first run applies deliveries one at a time and stops after
+    ``first_stop``. The second run continues to ``second_stop`` and stops
+    while writing the next sales delivery: its landing partitions are written
+    but it is not recorded as completed. The last run resumes with everything
+    left, redoing the partial delivery, and gives the rows of one
+    uninterrupted load.
     """
     t = Tables(spark, folder)
     inputs = t.inputs()
     wh = Warehouse(spark, scratch_dir(spark, "restart"))
     for _ in range(first_stop):
         wh.load(inputs, max_deliveries=1)
-    for _ in range(second_stop - first_stop):
-        wh.load(inputs, max_deliveries=1)
+    wh.load(inputs, max_deliveries=second_stop - first_stop)
     pending = wh.pending(inputs.files).where((F.col("kind") == "sales") & F.col("applied"))
     partial = pending.orderBy("delivery_seq").limit(1)
     if partial.count():
         wh.land_only(inputs, partial)
-    while wh.load(inputs, max_deliveries=1):
-        pass
+    wh.load(inputs)
     return wh.silver()
 
 

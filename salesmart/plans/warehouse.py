@@ -49,8 +49,11 @@ LOG_SCHEMA = T.StructType(
         T.StructField("received_at", T.TimestampType()),
         T.StructField("delivery_seq", T.LongType()),
         T.StructField("applied", T.BooleanType()),
+        T.StructField("landed_days", T.ArrayType(T.DateType())),
+        T.StructField("rejected", T.BooleanType()),
     ]
 )
+_PENDING_COLUMNS = [f.name for f in LOG_SCHEMA.fields if f.name not in ("landed_days", "rejected")]
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -153,7 +156,7 @@ class Warehouse:
         latest = seq.groupBy("file_name").agg(F.max(F.struct("received_at", "file_id")).alias("_l"))
         return seq.join(latest, "file_name").withColumn(
             "applied", F.col("file_id") == F.col("_l.file_id")
-        ).drop("_l").select(*LOG_SCHEMA.fieldNames())
+        ).drop("_l").select(*_PENDING_COLUMNS)
 
     def delivered_sales(self, inputs: Inputs, deliveries: DataFrame) -> DataFrame:
         """Raw rows of the given sales deliveries, both forms, with delivery attributes."""
@@ -179,20 +182,26 @@ class Warehouse:
             latest = pending.groupBy("file_name").agg(F.max("delivery_seq").alias("_m"))
             pending = pending.join(latest, "file_name").withColumn(
                 "applied", F.col("delivery_seq") == F.col("_m")
-            ).drop("_m").select(*LOG_SCHEMA.fieldNames())
+            ).drop("_m").select(*_PENDING_COLUMNS)
         pending = pending.cache()
-        count = pending.count()
+        kinds = {(r.kind, r.applied): r["count"] for r in pending.groupBy("kind", "applied").count().collect()}
+        count = sum(kinds.values())
         if count == 0:
             pending.unpersist()
             return 0
         applied = pending.where("applied")
-        sales = applied.where(F.col("kind") == "sales")
-        chans = applied.where(F.col("kind") == "channels")
-        if sales.limit(1).count():
-            self._load_sales(inputs, sales)
-        if chans.limit(1).count():
-            self._load_channels(inputs, chans)
-        layers.append(pending.select(*LOG_SCHEMA.fieldNames()).coalesce(1), self.log)
+        written = None
+        if kinds.get(("sales", True)):
+            written = self._load_sales(inputs, applied.where(F.col("kind") == "sales"))
+        if kinds.get(("channels", True)):
+            self._load_channels(inputs, applied.where(F.col("kind") == "channels"))
+        log = pending
+        if written is not None:
+            log = log.join(written, "file_id", "left")
+        else:
+            log = log.withColumn("landed_days", F.lit(None).cast(T.ArrayType(T.DateType()))).withColumn(
+                "rejected", F.lit(None).cast("boolean"))
+        layers.append(log.select(*LOG_SCHEMA.fieldNames()).coalesce(1), self.log)
         pending.unpersist()
         return count
 
@@ -202,61 +211,83 @@ class Warehouse:
         This is the first half of a load; the next :meth:`load` redoes these
         deliveries in full.
         """
-        self._write_landing(inputs, deliveries)
+        self._write_landing(inputs, deliveries.select(*_PENDING_COLUMNS))
 
-    def _write_landing(self, inputs: Inputs, deliveries: DataFrame) -> list:
-        """Replace the landing partitions of the deliveries' file names; return touched days.
+    def _write_landing(self, inputs: Inputs, deliveries: DataFrame) -> tuple[list, list, DataFrame]:
+        """Replace the landing partitions of the deliveries' file names.
 
-        Partitions a file name held before but no longer has rows for are
-        emptied. Only those partitions and the list of touched days (bounded by
-        the calendar) reach the driver.
+        What a name held before comes from the log, which records the days and
+        rejects each applied delivery wrote. Partitions a name no longer has
+        rows for are emptied. Returns the touched days (bounded by the
+        calendar), the emptied (day, name) partitions, and per delivery what
+        it wrote, for the log.
         """
         spark = self.spark
         names = deliveries.select("file_name").distinct()
-        # What the names held before this load, kept apart from the files about to be replaced.
-        old_pairs = materialize(
-            self.landed().join(names, "file_name", "left_semi").select("sale_date", "file_name").distinct()
-        )
-        old_rejects = materialize(
-            self.rejects().join(names, "file_name", "left_semi").select("file_name").distinct()
+        before = self.completed().where("applied").join(names, "file_name", "left_semi")
+        before = before.join(
+            before.groupBy("file_name").agg(F.max("delivery_seq").alias("delivery_seq")),
+            ["file_name", "delivery_seq"], "left_semi",
         )
+        old_pairs = before.select("file_name", F.explode("landed_days").alias("sale_date"))
         raw = self.delivered_sales(inputs, deliveries)
         landed = with_row_ids(landed_sales(raw)).select(*LANDING_SCHEMA.fieldNames())
         layers.replace_partitions(landed, self.landing_sales, ["sale_date", "file_name"])
-        new_pairs = self.landed().join(names, "file_name", "left_semi").join(
+        rejects = rejected_sales(raw).select(*REJECTS_SCHEMA.fieldNames())
+        layers.replace_partitions(rejects, self.landing_rejects, ["file_name"])
+        wrote = self.landed().join(names, "file_name", "left_semi").join(
             deliveries.select("file_id"), "file_id", "left_semi"
-        ).select("sale_date", "file_name").distinct()
+        ).groupBy("file_id", "file_name").agg(F.array_sort(F.collect_set("sale_date")).alias("landed_days"))
+        rejected = self.rejects().join(deliveries.select("file_id"), "file_id", "left_semi").select(
+            "file_id").distinct().withColumn("rejected", F.lit(True))
+        written = materialize(
+            deliveries.select("file_id", "file_name")
+            .join(wrote.drop("file_name"), "file_id", "left")
+            .join(rejected, "file_id", "left")
+            .select("file_id", "file_name", "landed_days",
+                    F.coalesce("rejected", F.lit(False)).alias("rejected"))
+        )
+        new_pairs = written.select("file_name", F.explode("landed_days").alias("sale_date"))
         gone = old_pairs.join(new_pairs, ["sale_date", "file_name"], "left_anti").collect()
         data_schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name not in ("sale_date", "file_name")])
         layers.empty_partitions(
             spark, self.landing_sales, data_schema,
             [{"sale_date": r.sale_date, "file_name": r.file_name} for r in gone],
         )
-        rejects = rejected_sales(raw).select(*REJECTS_SCHEMA.fieldNames())
-        layers.replace_partitions(rejects, self.landing_rejects, ["file_name"])
-        new_rejects = self.rejects().join(deliveries.select("file_id"), "file_id", "left_semi").select("file_name")
-        stale = old_rejects.join(new_rejects, "file_name", "left_anti").distinct().collect()
+        stale = before.where("rejected").join(written.where("rejected"), "file_name", "left_anti").select(
+            "file_name").collect()
         reject_data = T.StructType([f for f in REJECTS_SCHEMA.fields if f.name != "file_name"])
         layers.empty_partitions(
             spark, self.landing_rejects, reject_data, [{"file_name": r.file_name} for r in stale]
         )
         days = new_pairs.select("sale_date").union(old_pairs.select("sale_date")).distinct().collect()
-        return sorted(r.sale_date for r in days)
+        return sorted(r.sale_date for r in days), [r.sale_date for r in gone], written.select(
+            "file_id", "landed_days", "rejected")
+
+    def _load_sales(self, inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+        days, emptied, written = self._write_landing(inputs, deliveries)
+        self._rebuild_silver(days, emptied)
+        return written
 
-    def _load_sales(self, inputs: Inputs, deliveries: DataFrame) -> None:
-        self._rebuild_silver(self._write_landing(inputs, deliveries))
+    def _rebuild_silver(self, days: list, emptied: list) -> None:
+        """Rewrite silver for the given days from landing; days left with no rows are emptied.
 
-    def _rebuild_silver(self, days: list) -> None:
+        Only a day that lost a landing partition can be left empty, so only
+        those days are checked.
+        """
         if not days:
             return
         landed = self.landed().where(F.col("sale_date").isin(days))
         typed = type_sales(landed).select(*_SILVER_STORED_SCHEMA.fieldNames())
         layers.replace_partitions(typed, self.silver_sales, ["sale_date"])
-        kept = {r.sale_date for r in landed.select("sale_date").distinct().collect()}
-        layers.empty_partitions(
-            self.spark, self.silver_sales, _SILVER_DATA_SCHEMA,
-            [{"sale_date": d} for d in days if d not in kept],
-        )
+        if emptied:
+            check = sorted(set(emptied))
+            kept = {r.sale_date for r in self.landed().where(F.col("sale_date").isin(check))
+                    .select("sale_date").distinct().collect()}
+            layers.empty_partitions(
+                self.spark, self.silver_sales, _SILVER_DATA_SCHEMA,
+                [{"sale_date": d} for d in check if d not in kept],
+            )
 
     def _load_channels(self, inputs: Inputs, deliveries: DataFrame) -> None:
         rows = inputs.channel_rows.join(deliveries.select("file_id", "file_name"), "file_id")

@@ -43,6 +43,8 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows, creating the dataset if absent. Rerunning appends them again."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -50,9 +52,14 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df``; every other partition is kept."""
+    """Replace exactly the partitions present in ``df``; every other partition is kept.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by about one task (few files), while adaptive execution still
+    splits a partition that holds far more rows than the rest.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
