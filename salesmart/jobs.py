@@ -64,8 +64,12 @@ class Tables:
     def refined(self) -> DataFrame:
         return silver.refine_sales(self.files, self.sales_rows)
 
-    def star(self) -> star.Star:
-        return star.Star(self.refined(), self.files, self.channel_rows)
+    def typed(self) -> DataFrame:
+        return silver.typed_sales(self.files, self.sales_rows)
+
+    def star(self, with_ids: bool = True) -> star.Star:
+        """The star over the current sales; without ids its ``sale_id`` is NULL."""
+        return star.Star(self.refined() if with_ids else self.typed(), self.files, self.channel_rows)
 
 
 # ----- landing and silver ----------------------------------------------------------
@@ -375,7 +379,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    s = t.star()
+    s = t.star(with_ids=False)
     return quality.check_foreign_key(star.fact_with_texts(s.refined, s.channels, s.packages), s.products)
 
 
@@ -388,7 +392,8 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----- reports ------------------------------------------------------------------
 def _star_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).star().star()
+    """The star for reports, which never need row identity."""
+    return Tables(spark, folder).star(with_ids=False).star()
 
 
 def volume_by_group_brand_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -429,7 +434,7 @@ def yoy_growth_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_volume_moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    s = Tables(spark, folder).star()
+    s = Tables(spark, folder).star(with_ids=False)
     return reports.daily_volume_moving_average(s.star(), s.dates)
 
 
@@ -504,7 +509,7 @@ def reconcile_layer_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and value across input, rejects, landing, silver, fact and star."""
     t = Tables(spark, folder)
     cur = current_deliveries(t.files, kind="sales").select("file_id")
-    s = t.star()
+    s = t.star(with_ids=False)
     typed_landing = silver.type_sales(landing.land_sales(t.files, t.sales_rows))
 
     def layer(name: str, df: DataFrame, with_amount: bool) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import ordered_ids, string_prefix_bucket
-from salesmart.operators.relational import broadcast_if_small
+from salesmart.operators.relational import broadcast_if_small, materialize
 from salesmart.plans.landing import clean_channels
 
 PACKAGE_KEY = ("package_code", "package_category", "package_name")
@@ -197,19 +197,58 @@ def star_join(
     )
 
 
+def sales_summary(refined: DataFrame) -> DataFrame:
+    """One row per (flavour code, brand, package triple) with its sale count and date span.
+
+    The product, package and date dimensions all derive from this summary, so
+    the sales are read once for all three. Its size is set by the product and
+    package catalogue, not by the number of sales.
+    """
+    return refined.groupBy("flavor_code", "brand", *PACKAGE_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day")
+    )
+
+
+def dim_product_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`dim_product` computed from :func:`sales_summary`."""
+    pairs = summary.where(F.col("flavor_code").isNotNull()).groupBy("flavor_code", "brand").agg(
+        F.sum("n").alias("n")
+    )
+    best = F.min(
+        F.when(F.col("brand").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("brand")))
+    )
+    return pairs.groupBy("flavor_code").agg(best.alias("_b")).select(
+        "flavor_code", F.col("_b.brand").alias("brand")
+    )
+
+
+def dim_date_from_summary(summary: DataFrame) -> DataFrame:
+    """:func:`dim_date` computed from :func:`sales_summary`."""
+    return dim_date(
+        summary.select(F.col("first_day").alias("sale_date")).unionByName(
+            summary.select(F.col("last_day").alias("sale_date"))
+        )
+    )
+
+
 class Star:
     """The built star: materialized, size-checked dimensions plus the fact.
 
-    ``refined`` is the typed silver sales with ids; dimensions derived from
-    sales only read the columns they need.
+    ``refined`` is the typed silver sales; when it carries ``id`` the fact
+    keeps it as ``sale_id``, otherwise ``sale_id`` is NULL (reports that never
+    need row identity skip computing ids). The three sales-derived dimensions
+    come from one pass over the sales.
     """
 
     def __init__(self, refined: DataFrame, files: DataFrame, channel_rows: DataFrame):
+        if "id" not in refined.columns:
+            refined = refined.withColumn("id", F.lit(None).cast("long"))
         self.refined = refined
-        self.products = broadcast_if_small(dim_product(refined))
-        self.packages = broadcast_if_small(dim_package(refined))
+        summary = materialize(sales_summary(refined))
+        self.products = broadcast_if_small(dim_product_from_summary(summary))
+        self.packages = broadcast_if_small(dim_package(summary))
         self.channels = broadcast_if_small(dim_channel(files, channel_rows))
-        self.dates = broadcast_if_small(dim_date(refined))
+        self.dates = broadcast_if_small(dim_date_from_summary(summary))
         self.fact = fact_sales(refined, self.channels, self.packages)
 
     def star(self) -> DataFrame:
@@ -252,7 +291,7 @@ def build_star_schema(spark, refined: DataFrame, files: DataFrame, channel_rows:
         layers.overwrite(df, path(name))
         dims[name] = broadcast_if_small(spark.read.parquet(path(name)))
     fact = fact_sales(stored, dims["dim_channel"], dims["dim_package"])
-    fact.write.mode("overwrite").partitionBy("sale_date").parquet(path("fact_sales"))
+    fact.hint("rebalance", "sale_date").write.mode("overwrite").partitionBy("sale_date").parquet(path("fact_sales"))
     fact = spark.read.parquet(path("fact_sales"))
     wide = fact_with_texts(stored, dims["dim_channel"], dims["dim_package"])
     layers.overwrite(
