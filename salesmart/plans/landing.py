@@ -19,13 +19,17 @@ from salesmart.sources.deliveries import current_deliveries, with_delivery_seq
 DELIVERY_COLUMNS = ("file_id", "file_name", "extract_date", "received_at", "delivery_seq")
 
 
-def sales_deliveries(files: DataFrame, current_only: bool = True) -> DataFrame:
-    """Sales deliveries with their arrival position (``delivery_seq``).
+def sales_deliveries(files: DataFrame, current_only: bool = True, with_seq: bool = True) -> DataFrame:
+    """Sales deliveries, with their arrival position (``delivery_seq``) when asked.
 
     The position is computed over the whole log, so it does not change when a
-    delivery stops being current.
+    delivery stops being current. Jobs that never make row ids skip it.
     """
-    seq = with_delivery_seq(files).where(F.col("kind") == "sales")
+    if with_seq:
+        seq = with_delivery_seq(files)
+    else:
+        seq = files.withColumn("delivery_seq", F.lit(None).cast("long"))
+    seq = seq.where(F.col("kind") == "sales")
     if current_only:
         seq = seq.join(current_deliveries(files, kind="sales").select("file_id"), "file_id", "left_semi")
     return seq.select(*DELIVERY_COLUMNS)
@@ -64,13 +68,13 @@ def rejected_sales(rows: DataFrame) -> DataFrame:
 
 def land_sales(files: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Landed rows of the current sales deliveries: file name, date, twelve clean texts."""
-    rows = attach_deliveries(sales_rows, sales_deliveries(files))
+    rows = attach_deliveries(sales_rows, sales_deliveries(files, with_seq=False))
     return landed_sales(rows).select("file_name", *SALES_COLUMNS)
 
 
 def quarantine_bad_sales(files: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Rows of current sales deliveries that cannot be landed, exactly as given."""
-    rows = attach_deliveries(sales_rows, sales_deliveries(files))
+    rows = attach_deliveries(sales_rows, sales_deliveries(files, with_seq=False))
     return rejected_sales(rows).select("file_name", *SALES_COLUMNS)
 
 

@@ -46,7 +46,7 @@ def refine_sales(files: DataFrame, sales_rows: DataFrame) -> DataFrame:
 
 def typed_sales(files: DataFrame, sales_rows: DataFrame) -> DataFrame:
     """Silver sales without ids, for reports that never need a row identity."""
-    rows = attach_deliveries(sales_rows, sales_deliveries(files))
+    rows = attach_deliveries(sales_rows, sales_deliveries(files, with_seq=False))
     return type_sales(landed_sales(rows)).select(*SALES_COLUMNS)
 
 
