@@ -13,6 +13,7 @@ def _one(spark, values, expr):
 
 
 def test_clean_strips_non_printable_then_trims(spark):
+    # Dirty values below are made up for the test.
     got = _one(spark, [" São\tPaulo  ", "﻿A  B", "\x00", None, "  x​ y "], clean)
     assert got == ["SoPaulo", "A  B", "", None, "x y"]
 

@@ -36,6 +36,7 @@ def test_read_clean_channels_handles_crlf_and_padding(spark, workdir):
 
 
 def test_utf16_text_reads_like_utf8(spark, workdir):
+    # A small made-up extract with a byte-order mark, a quoted tab, a blank line and a comment.
     lines = ["﻿DATE\tX", '1/2/2020\t"A\tB"', "   ", "# end of extract"]
     text = "\r\n".join(lines) + "\r\n"
     _write(os.path.join(workdir, "a.tsv"), text, "utf-16")
