@@ -108,24 +108,3 @@ def delivery_row_ids(
         F.raise_error(F.lit("a delivery holds 2**32 rows or more")),
     ).otherwise(F.col(seq_col).cast("long") * F.lit(1 << ORDINAL_BITS) + ordinal)
     return x.withColumn(name, row_id.cast("long")).drop("_n", "_b", "_off", "_local")
-
-
-def append_new_members(
-    stored: DataFrame,
-    incoming: DataFrame,
-    natural_key: Sequence[str],
-    key_name: str,
-    bucket: Column,
-) -> DataFrame:
-    """New members of a dimension, keyed after the highest stored key.
-
-    ``incoming`` holds candidate members, one row per natural key. Members whose
-    natural key (NULLs equal) is already stored are dropped; the rest are
-    numbered in natural-key order from ``max(stored key) + 1``. Stored members
-    keep their keys and attributes.
-    """
-    cond = [incoming[k].eqNullSafe(stored[k]) for k in natural_key]
-    new = incoming.join(stored.select(*natural_key), cond, "left_anti")
-    top = stored.agg(F.max(key_name)).first()[0] or 0
-    order = [F.col(k).asc_nulls_first() for k in natural_key]
-    return ordered_ids(new, order, bucket, key_name, start=top + 1)

@@ -48,16 +48,3 @@ def current_deliveries(files: DataFrame, kind: str | None = None, form: str | No
     return selected.join(
         latest.select(F.col("_latest.file_id").alias("file_id")), "file_id", "left_semi"
     )
-
-
-def arrival_order(files: DataFrame) -> list:
-    """Deliveries as driver-side rows in arrival order, for step-by-step replays.
-
-    Used by jobs that must apply deliveries one at a time; the log has one row
-    per delivered file, far smaller than the data.
-    """
-    return (
-        files.select("file_id", "file_name", "kind", "form", "received_at", "extract_date")
-        .orderBy("received_at", "file_id")
-        .collect()
-    )

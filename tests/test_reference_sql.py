@@ -49,3 +49,30 @@ def test_job_matches_reference_sql(spark, folder, duck, name):
     assert [d[0] for d in cur.description] == df.columns
     want = collections.Counter(tuple(_norm(x) for x in r) for r in cur.fetchall())
     assert got == want
+
+
+# Jobs rerun on the small copy of the tables that holds NULLs, repeated rows and repeated keys.
+ODD_JOBS = [
+    "enrich_sales", "dim_channel", "dim_product", "dim_package", "channel_snapshot_diff", "column_profile",
+    "duplicate_sales_report", "check_primary_key", "unmatched_channel_report", "upsert_channel_dimension",
+    "cast_loss_report", "volume_by_group_brand_year", "check_foreign_key", "refine_channels",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    folder = os.path.join(data_root, "odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", ODD_JOBS)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_duck, name):
+    folder, con = odd_duck
+    df = getattr(jobs, name)(spark, folder)
+    got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    want = collections.Counter(tuple(_norm(x) for x in r) for r in con.execute(SQL[name]).fetchall())
+    assert got == want
