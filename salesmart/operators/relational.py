@@ -20,13 +20,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
+    """Cache ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
 
-    Above the bound the frame is returned unmarked and joins shuffle both
-    sides, with adaptive skew splitting.
+    One pass both fills the cache and counts the rows. Above the bound the
+    frame is returned unmarked and joins shuffle both sides, with adaptive
+    skew splitting. Meant for small derived tables whose inputs are already
+    materialized, so a lost cache block is cheap to recompute.
     """
-    m = materialize(df)
-    n = m.limit(max_rows + 1).count()
+    m = df.cache()
+    n = m.count()
     return F.broadcast(m) if n <= max_rows else m
 
 
