@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe
+from salesmart.llm.near_duplicates import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +32,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", definition), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicates(_table(spark, folder, "documents"))
