@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe
 from salesmart.llm.contamination import find_passages, hit_words, is_contaminated
+from salesmart.llm.language import identify_language, learn_languages
+from salesmart.llm.lattice import read_vocabulary, score_texts
 from salesmart.llm.near_duplicates import near_duplicates
 
 
@@ -23,6 +25,11 @@ def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(id: str, folds: int) -> Column:
+    """True for the one fold in ``folds`` that models do not learn from."""
+    return F.crc32(F.col(id).cast("string")) % folds == 2
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text they decode to."""
     definition = bpe.read_definition(_tokenizer_file("byte_bpe_50k.json"))
@@ -52,3 +59,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(names, 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    documents, held_out = _table(spark, folder, "documents"), _held_out("doc_id", 4)
+    prototypes = learn_languages(documents.where(~held_out))
+    return identify_language(documents, prototypes).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a subword and a word model, learned from six sevenths of them."""
+    vocabulary = read_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
+    scored = score_texts(_table(spark, folder, "documents"), vocabulary, ~_held_out("doc_id", 7))
+    return scored.select(
+        "doc_id", (~F.col("is_training")).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score")
