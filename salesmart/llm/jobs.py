@@ -15,6 +15,7 @@ from salesmart.llm.contamination import find_passages, hit_words, is_contaminate
 from salesmart.llm.language import identify_language, learn_languages
 from salesmart.llm.lattice import read_vocabulary, score_texts
 from salesmart.llm.near_duplicates import near_duplicates
+from salesmart.llm.secrets import find_secrets, learn_secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +76,17 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("is_training")).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: how many the patterns find, and where all of them stand."""
+    documents = _table(spark, folder, "documents")
+    found = find_secrets(documents, learn_secrets(documents))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "model")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
