@@ -15,7 +15,10 @@ from salesmart.llm.contamination import find_passages, hit_words, is_contaminate
 from salesmart.llm.language import identify_language, learn_languages
 from salesmart.llm.lattice import read_vocabulary, score_texts
 from salesmart.llm.near_duplicates import near_duplicates
+from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.secrets import find_secrets, learn_secrets
+from salesmart.llm.warc import base32_sha1, id_of, read_warc, write_warc
+from salesmart.session import scratch_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +93,24 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings, among all others, of every one whose id is divisible by 20."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages as WARC files, each distinct page once, and list what the archive holds."""
+    path = scratch_dir(spark, "archive")
+    write_warc(_table(spark, folder, "pages"), path)
+    records = read_warc(spark, path)
+    stored = F.col("payload").isNotNull()
+    return records.select(
+        id_of("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("http_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, base32_sha1(F.col("payload")))
+        .otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
+        "record_type",
+        id_of("refers_to").alias("refers_to"),
+    )
