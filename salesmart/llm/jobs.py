@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import bpe
+from salesmart.llm.chat import join_turns, pack_conversations, unpack_conversations
 from salesmart.llm.contamination import find_passages, hit_words, is_contaminated
 from salesmart.llm.language import identify_language, learn_languages
 from salesmart.llm.lattice import read_vocabulary, score_texts
@@ -114,3 +115,23 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         id_of("refers_to").alias("refers_to"),
     )
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations as packs with shared turns once, and digest each as it reads back from them."""
+    spark = conversations.sparkSession
+    folder = scratch_dir(spark, "conversations")
+    join_turns(conversations).write.parquet(f"{folder}/joined")
+    joined = spark.read.parquet(f"{folder}/joined")
+    pack_conversations(joined).write.parquet(f"{folder}/packs")
+    found = unpack_conversations(spark.read.parquet(f"{folder}/packs"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    digests = found.select(
+        "conversation",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    return joined.select("conv_id", "conversation").join(digests, "conversation").drop("conversation")

@@ -9,12 +9,11 @@ cosine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
@@ -107,35 +106,36 @@ def learn_languages(
     return {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in sorted(found) if r.vector}
 
 
-def identify_language(
-    documents: DataFrame, prototypes: dict[str, np.ndarray], id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The nearest language of every whole text: (``id``, ``lang_pred``, ``score``).
+def nearest_language(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
+    """The nearest language of a text column: a struct of ``lang`` and ``score``.
 
     ``score`` is the cosine with the prototype, 0 if it is negative. Texts that
     are NULL or have no letter, and all texts if no language was learned, get
-    ``und`` and 0. Of equally near languages, the first by name counts. Other
-    columns are ignored.
+    ``und`` and 0. Of equally near languages, the first by name counts.
     """
     names = list(prototypes)
     known = np.array([prototypes[n] for n in names], np.float32).reshape(-1, DIMENSIONS)
-    rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for value in batch.column(1):
-                vector = _bundler().bundle(value.as_py()) if names else None
-                if vector is None:
-                    found.append((UNDETERMINED, 0.0))
-                else:
-                    cosines = known @ vector
-                    best = int(cosines.argmax())
-                    found.append((names[best], float(np.clip(cosines[best], 0, 1))))
-            languages, scores = zip(*found) if found else ((), ())
-            yield pa.record_batch(
-                [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                ["id", "lang_pred", "score"])
-
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(nearest, schema).withColumnRenamed("id", id)
+
+    @F.arrow_udf("lang string, score double")
+    def nearest(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts:
+            vector = _bundler().bundle(value.as_py()) if names else None
+            if vector is None:
+                found.append((UNDETERMINED, 0.0))
+            else:
+                cosines = known @ vector
+                best = int(cosines.argmax())
+                found.append((names[best], float(np.clip(cosines[best], 0, 1))))
+        languages, scores = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+    return nearest(text)
+
+
+def identify_language(
+    documents: DataFrame, prototypes: dict[str, np.ndarray], id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The nearest language of every whole text: (``id``, ``lang_pred``, ``score``). Other columns are ignored."""
+    found = documents.select(F.col(id), nearest_language(text, prototypes).alias("_nearest"))
+    return found.select(id, F.col("_nearest.lang").alias("lang_pred"), F.col("_nearest.score").alias("score"))
