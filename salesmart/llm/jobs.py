@@ -18,7 +18,7 @@ from salesmart.llm.lattice import read_vocabulary, score_texts
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.neighbours import nearest_neighbours
 from salesmart.llm.secrets import find_secrets, learn_secrets
-from salesmart.llm.warc import base32_sha1, id_of, read_warc, write_warc
+from salesmart.llm.warc import base32, id_of, read_warc, write_warc
 from salesmart.session import scratch_dir
 
 
@@ -105,12 +105,12 @@ def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC files, each distinct page once, and list what the archive holds."""
     path = scratch_dir(spark, "archive")
     write_warc(_table(spark, folder, "pages"), path)
-    records = read_warc(spark, path)
+    records = read_warc(spark, path).withColumn("sha1", F.sha1("payload"))
     stored = F.col("payload").isNotNull()
     return records.select(
         id_of("record_id").alias("page_id"),
         F.when(stored, F.octet_length("payload")).otherwise(F.col("http_length")).cast("long").alias("payload_bytes"),
-        F.when(stored, base32_sha1(F.col("payload")))
+        F.when(stored, base32("sha1"))
         .otherwise(F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
         "record_type",
         id_of("refers_to").alias("refers_to"),

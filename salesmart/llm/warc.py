@@ -28,13 +28,12 @@ HEADER_COLUMNS = {
     "payload_digest": "WARC-Payload-Digest", "refers_to": "WARC-Refers-To", "content_type": "Content-Type",
 }
 SCHEMA = ", ".join(f"{c} string" for c in HEADER_COLUMNS) + ", http_length long, payload binary"
-PARTITION_BYTES = 64 << 20
+PARTITION_BYTES = 16 << 20
 BATCH_BYTES = 16 << 20
 
 
-def base32_sha1(data: Column) -> Column:
-    """The SHA-1 digest in upper-case base32, as WARC headers have it."""
-    digits = F.sha1(data)
+def base32(digits: Column | str) -> Column:
+    """A column of 40 hexadecimal digits, such as SHA-1 gives, in upper-case base32, as WARC headers have it."""
     # Five hexadecimal digits are four of base 32.
     parts = [F.lpad(F.conv(F.substring(digits, 1 + k, 5), 16, 32), 4, "0") for k in range(0, 40, 5)]
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
@@ -56,12 +55,13 @@ def write_warc(
         F.coalesce(F.col(html).cast("binary"), F.lit(b"")).alias("payload"),
         F.date_format(fetched, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
     # Only ids and digests are shuffled to find equal payloads, and each payload once to meet its verdict.
-    digests = pages.select("id", base32_sha1(F.col("payload")).alias("digest"), F.octet_length("payload").alias("size"))
+    pages = pages.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
+    digests = pages.select("id", "digest", "size")
     stored = digests.where(F.col("size") >= least_revisit_bytes).groupBy("digest", "size") \
         .agg(F.max("id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = digests.join(stored, ["digest", "size"]).where("id < stored").select("id", "stored")
 
-    pages = pages.join(revisits, "id", "left").withColumn("size", F.octet_length("payload"))
+    pages = pages.join(revisits, "id", "left")
     is_revisit = F.col("stored").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     http = F.concat(
@@ -74,7 +74,7 @@ def write_warc(
         line("WARC-Record-ID", record_uri(F.col("id"))),
         F.coalesce(line("WARC-Target-URI", uri), F.lit("")),
         line("WARC-Date", F.col("date")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("payload")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32("digest"))),
         F.when(is_revisit, F.concat(
             line("WARC-Refers-To", record_uri(F.col("stored"))),
             line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
