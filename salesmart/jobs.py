@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,31 +187,22 @@ def restart_load_after_stop(spark: SparkSession, folder: str, first_stop: int =
 
 
 def replay_deliveries_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply sales deliveries one at a time and record silver's size after each step."""
+    """Apply sales deliveries one at a time and report silver's size after each step.
+
+    Sizes come from the load's log, which has one row per delivery.
+    """
     t = Tables(spark, folder)
     inputs = t.inputs()
     inputs.files = inputs.files.where(F.col("kind") == "sales")
     wh = Warehouse(spark, scratch_dir(spark, "replay"))
-    steps = []
-    while True:
-        done = wh.load(inputs, max_deliveries=1)
-        if not done:
-            break
-        last = wh.completed().orderBy(F.col("delivery_seq").desc()).first()
-        landed_rows = wh.landed().where(F.col("file_id") == last.file_id).count()
-        steps.append((int(last.delivery_seq), last.file_id, last.file_name, last.received_at,
-                      landed_rows, wh.silver().count()))
-    schema = T.StructType(
-        [
-            T.StructField("step", T.IntegerType()),
-            T.StructField("file_id", T.LongType()),
-            T.StructField("file_name", T.StringType()),
-            T.StructField("received_at", T.TimestampType()),
-            T.StructField("landed_rows", T.LongType()),
-            T.StructField("silver_rows", T.LongType()),
-        ]
-    )
-    return spark.createDataFrame(steps, schema)
+    while wh.load(inputs, max_deliveries=1):
+        pass
+    log = wh.completed()
+    before = Window.partitionBy("file_name").orderBy("delivery_seq")
+    added = F.col("landed_rows") - F.coalesce(F.lag("landed_rows").over(before), F.lit(0))
+    return log.withColumn("added", added).select(
+        F.col("delivery_seq").cast("int").alias("step"), "file_id", "file_name", "received_at", "landed_rows",
+        F.sum("added").over(Window.orderBy("delivery_seq")).alias("silver_rows"))
 
 
 def reload_redelivered_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,8 +257,6 @@ def replace_partitions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     landed = _landed_all_deliveries(t)
     files = t.files.where((F.col("kind") == "sales") & (F.col("form") == "fields"))
-    from pyspark.sql import Window
-
     order = Window.partitionBy("file_name").orderBy("received_at", "file_id")
     rounds = files.select("file_id", F.row_number().over(order).alias("round"))
     landed = landed.join(rounds, "file_id")

@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import clean, parse_mdy_date
 from salesmart.schemas import CHANNEL_COLUMNS, SALES_COLUMNS
-from salesmart.sources.deliveries import current_deliveries, with_delivery_seq
+from salesmart.sources.deliveries import current_deliveries, with_name_seq
 
 # Delivery attributes carried along with each delivered row.
 DELIVERY_COLUMNS = ("file_id", "file_name", "extract_date", "received_at", "delivery_seq")
 
 
 def sales_deliveries(files: DataFrame, current_only: bool = True, with_seq: bool = True) -> DataFrame:
-    """Sales deliveries, with their arrival position (``delivery_seq``) when asked.
+    """Sales deliveries, with the position of their file name (``delivery_seq``) when asked.
 
-    The position is computed over the whole log, so it does not change when a
-    delivery stops being current. Jobs that never make row ids skip it.
+    The position is that of the name's first delivery in the whole log, so it
+    stays when the file is delivered again. Jobs that never make row ids skip it.
     """
     if with_seq:
-        seq = with_delivery_seq(files)
+        seq = with_name_seq(files)
     else:
         seq = files.withColumn("delivery_seq", F.lit(None).cast("long"))
     seq = seq.where(F.col("kind") == "sales")

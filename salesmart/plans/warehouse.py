@@ -8,13 +8,18 @@ Layout under one root folder:
 ``silver/sales``      typed sales, partitioned by sale_date
 ``silver/channels``   keyed channel pairs, one flat table
 ``log``               one row per delivery whose load completed
+``begun``             what each delivery was about to write, recorded before it wrote
 
 A load takes the deliveries of the log that are not yet completed. For each
 file name only its latest delivery is applied; it replaces every landing
 partition the name held before. Silver is rebuilt only for the days those
 partitions cover. The log row of a delivery is written last, so a load that
 stops part-way is simply redone: every write replaces partitions and never
-appends, so nothing counts twice.
+appends. Partitions that a stopped load wrote are known from ``begun``, so a
+later delivery of the same file replaces them too, and nothing counts twice.
+
+A landing partition that a redelivery leaves without rows is replaced by one
+row that is NULL but for its partition columns; readers skip it.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions import clean, parse_mdy_date
 from salesmart.operators.keys import ordered_ids, string_prefix_bucket
 from salesmart.operators.relational import materialize
 from salesmart.plans.landing import clean_channels, landed_sales, rejected_sales
@@ -48,12 +54,21 @@ LOG_SCHEMA = T.StructType(
         T.StructField("extract_date", T.DateType()),
         T.StructField("received_at", T.TimestampType()),
         T.StructField("delivery_seq", T.LongType()),
+        T.StructField("name_seq", T.LongType()),
         T.StructField("applied", T.BooleanType()),
+        T.StructField("landed_rows", T.LongType()),
+    ]
+)
+_PENDING_COLUMNS = [f.name for f in LOG_SCHEMA.fields if f.name != "landed_rows"]
+BEGUN_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
         T.StructField("landed_days", T.ArrayType(T.DateType())),
+        T.StructField("landed_rows", T.LongType()),
         T.StructField("rejected", T.BooleanType()),
     ]
 )
-_PENDING_COLUMNS = [f.name for f in LOG_SCHEMA.fields if f.name not in ("landed_days", "rejected")]
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -115,19 +130,20 @@ class Warehouse:
         self.silver_sales = os.path.join(root, "silver", "sales")
         self.silver_channels = os.path.join(root, "silver", "channels")
         self.log = os.path.join(root, "log")
+        self.begun = os.path.join(root, "begun")
 
     # ----- reading the layers -------------------------------------------------
     def completed(self) -> DataFrame:
         return layers.read_layer(self.spark, self.log, LOG_SCHEMA)
 
     def landed(self) -> DataFrame:
-        return layers.read_layer(self.spark, self.landing_sales, LANDING_SCHEMA)
+        return layers.read_layer(self.spark, self.landing_sales, LANDING_SCHEMA).where("file_id is not null")
 
     def rejects(self) -> DataFrame:
-        return layers.read_layer(self.spark, self.landing_rejects, REJECTS_SCHEMA)
+        return layers.read_layer(self.spark, self.landing_rejects, REJECTS_SCHEMA).where("file_id is not null")
 
     def landed_channels(self) -> DataFrame:
-        return layers.read_layer(self.spark, self.landing_channels, LANDED_CHANNELS_SCHEMA)
+        return layers.read_layer(self.spark, self.landing_channels, LANDED_CHANNELS_SCHEMA).where("file_id is not null")
 
     def silver(self) -> DataFrame:
         return layers.read_layer(self.spark, self.silver_sales, _SILVER_STORED_SCHEMA).select(
@@ -142,8 +158,10 @@ class Warehouse:
         """Deliveries of ``files`` not yet completed, with their arrival position.
 
         Positions continue those of completed deliveries, so ids written by
-        earlier loads keep their values. ``applied`` marks the latest delivery
-        of each file name; older pending deliveries are superseded.
+        earlier loads keep their values. ``name_seq`` is the position at which
+        the file name was first delivered; row ids build on it, so an unchanged
+        redelivery keeps them. ``applied`` marks the latest delivery of each
+        file name, completed ones included; the others are superseded.
         """
         done = self.completed()
         cols = ["file_id", "file_name", "kind", "form", "extract_date", "received_at"]
@@ -153,16 +171,26 @@ class Warehouse:
             new, ["received_at", "file_id"], F.date_trunc("hour", "received_at"), "delivery_seq",
             start=last_seq + 1,
         )
-        latest = seq.groupBy("file_name").agg(F.max(F.struct("received_at", "file_id")).alias("_l"))
-        return seq.join(latest, "file_name").withColumn(
-            "applied", F.col("file_id") == F.col("_l.file_id")
-        ).drop("_l").select(*_PENDING_COLUMNS)
+        known = done.groupBy("file_name").agg(F.min("name_seq").alias("_known"))
+        first = seq.groupBy("file_name").agg(F.min("delivery_seq").alias("_first"))
+        named = seq.join(first, "file_name").join(known, "file_name", "left").withColumn(
+            "name_seq", F.coalesce("_known", "_first"))
+        return self._mark_applied(named)
+
+    def _mark_applied(self, deliveries: DataFrame) -> DataFrame:
+        """Set ``applied`` for the latest delivery of each file name, unless a later one is applied already."""
+        arrival = F.struct("received_at", "file_id")
+        seen = deliveries.select("file_name", arrival.alias("_at")).unionByName(
+            self.completed().where("applied").select("file_name", arrival.alias("_at")))
+        latest = seen.groupBy("file_name").agg(F.max("_at").alias("_latest"))
+        return deliveries.join(latest, "file_name").withColumn(
+            "applied", F.col("file_id") == F.col("_latest.file_id")).select(*_PENDING_COLUMNS)
 
     def delivered_sales(self, inputs: Inputs, deliveries: DataFrame) -> DataFrame:
         """Raw rows of the given sales deliveries, both forms, with delivery attributes."""
-        attrs = deliveries.select("file_id", "file_name", "delivery_seq")
+        attrs = deliveries.select("file_id", "file_name", F.col("name_seq").alias("delivery_seq"))
         fields = inputs.sales_rows.join(attrs, "file_id")
-        text = parse_lines(inputs.lines.join(F.broadcast(attrs.select("file_id")), "file_id", "left_semi"),
+        text = parse_lines(inputs.lines.join(attrs.select("file_id"), "file_id", "left_semi"),
                            key="file_id").drop("line_no").join(attrs, "file_id")
         return fields.select(*attrs.columns, *SALES_COLUMNS).unionByName(
             text.select(*attrs.columns, *SALES_COLUMNS)
@@ -177,12 +205,7 @@ class Warehouse:
         """
         pending = self.pending(inputs.files)
         if max_deliveries is not None:
-            pending = pending.orderBy("delivery_seq").limit(max_deliveries)
-            # Within a step only the latest delivery of a name is applied.
-            latest = pending.groupBy("file_name").agg(F.max("delivery_seq").alias("_m"))
-            pending = pending.join(latest, "file_name").withColumn(
-                "applied", F.col("delivery_seq") == F.col("_m")
-            ).drop("_m").select(*_PENDING_COLUMNS)
+            pending = self._mark_applied(pending.orderBy("delivery_seq").limit(max_deliveries))
         pending = pending.cache()
         kinds = {(r.kind, r.applied): r["count"] for r in pending.groupBy("kind", "applied").count().collect()}
         count = sum(kinds.values())
@@ -195,12 +218,10 @@ class Warehouse:
             written = self._load_sales(inputs, applied.where(F.col("kind") == "sales"))
         if kinds.get(("channels", True)):
             self._load_channels(inputs, applied.where(F.col("kind") == "channels"))
-        log = pending
-        if written is not None:
-            log = log.join(written, "file_id", "left")
+        if written is None:
+            log = pending.withColumn("landed_rows", F.lit(None).cast("long"))
         else:
-            log = log.withColumn("landed_days", F.lit(None).cast(T.ArrayType(T.DateType()))).withColumn(
-                "rejected", F.lit(None).cast("boolean"))
+            log = pending.join(written.select("file_id", "landed_rows"), "file_id", "left")
         layers.append(log.select(*LOG_SCHEMA.fieldNames()).coalesce(1), self.log)
         pending.unpersist()
         return count
@@ -216,53 +237,36 @@ class Warehouse:
     def _write_landing(self, inputs: Inputs, deliveries: DataFrame) -> tuple[list, list, DataFrame]:
         """Replace the landing partitions of the deliveries' file names.
 
-        What a name held before comes from the log, which records the days and
-        rejects each applied delivery wrote. Partitions a name no longer has
-        rows for are emptied. Returns the touched days (bounded by the
-        calendar), the emptied (day, name) partitions, and per delivery what
-        it wrote, for the log.
+        What is about to be written is recorded first. Partitions that any
+        earlier delivery of a name began, and this one has no rows for, are
+        blanked in the same write. Returns the touched days and those that lost
+        a partition (both bounded by the calendar), and what was recorded.
         """
-        spark = self.spark
-        names = deliveries.select("file_name").distinct()
-        before = self.completed().where("applied").join(names, "file_name", "left_semi")
-        before = before.join(
-            before.groupBy("file_name").agg(F.max("delivery_seq").alias("delivery_seq")),
-            ["file_name", "delivery_seq"], "left_semi",
-        )
-        old_pairs = before.select("file_name", F.explode("landed_days").alias("sale_date"))
         raw = self.delivered_sales(inputs, deliveries)
+        day = parse_mdy_date(clean(F.col("sale_date")))
+        held = raw.select("file_id", day.alias("day")).groupBy("file_id").agg(
+            F.array_sort(F.collect_set("day")).alias("landed_days"), F.count("day").alias("landed_rows"),
+            F.bool_or(F.col("day").isNull()).alias("rejected"))
+        written = materialize(deliveries.select("file_id", "file_name").join(held, "file_id", "left").select(
+            "file_id", "file_name", "landed_days", F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"),
+            F.coalesce("rejected", F.lit(False)).alias("rejected")))
+        before = layers.read_layer(self.spark, self.begun, BEGUN_SCHEMA).join(
+            written.select("file_name"), "file_name", "left_semi")
+        pairs = lambda log: log.select("file_name", F.explode("landed_days").alias("sale_date")).distinct()
+        gone = materialize(pairs(before).join(pairs(written), ["file_name", "sale_date"], "left_anti"))
+        cleared = materialize(before.where("rejected").select("file_name").distinct().join(
+            written.where("rejected"), "file_name", "left_anti"))
+        layers.append(written.coalesce(1), self.begun)
+
         landed = with_row_ids(landed_sales(raw)).select(*LANDING_SCHEMA.fieldNames())
-        layers.replace_partitions(landed, self.landing_sales, ["sale_date", "file_name"])
+        layers.replace_partitions(
+            landed.unionByName(gone, allowMissingColumns=True), self.landing_sales, ["sale_date", "file_name"])
         rejects = rejected_sales(raw).select(*REJECTS_SCHEMA.fieldNames())
-        layers.replace_partitions(rejects, self.landing_rejects, ["file_name"])
-        wrote = self.landed().join(names, "file_name", "left_semi").join(
-            deliveries.select("file_id"), "file_id", "left_semi"
-        ).groupBy("file_id", "file_name").agg(F.array_sort(F.collect_set("sale_date")).alias("landed_days"))
-        rejected = self.rejects().join(deliveries.select("file_id"), "file_id", "left_semi").select(
-            "file_id").distinct().withColumn("rejected", F.lit(True))
-        written = materialize(
-            deliveries.select("file_id", "file_name")
-            .join(wrote.drop("file_name"), "file_id", "left")
-            .join(rejected, "file_id", "left")
-            .select("file_id", "file_name", "landed_days",
-                    F.coalesce("rejected", F.lit(False)).alias("rejected"))
-        )
-        new_pairs = written.select("file_name", F.explode("landed_days").alias("sale_date"))
-        gone = old_pairs.join(new_pairs, ["sale_date", "file_name"], "left_anti").collect()
-        data_schema = T.StructType([f for f in LANDING_SCHEMA.fields if f.name not in ("sale_date", "file_name")])
-        layers.empty_partitions(
-            spark, self.landing_sales, data_schema,
-            [{"sale_date": r.sale_date, "file_name": r.file_name} for r in gone],
-        )
-        stale = before.where("rejected").join(written.where("rejected"), "file_name", "left_anti").select(
-            "file_name").collect()
-        reject_data = T.StructType([f for f in REJECTS_SCHEMA.fields if f.name != "file_name"])
-        layers.empty_partitions(
-            spark, self.landing_rejects, reject_data, [{"file_name": r.file_name} for r in stale]
-        )
-        days = new_pairs.select("sale_date").union(old_pairs.select("sale_date")).distinct().collect()
-        return sorted(r.sale_date for r in days), [r.sale_date for r in gone], written.select(
-            "file_id", "landed_days", "rejected")
+        layers.replace_partitions(
+            rejects.unionByName(cleared, allowMissingColumns=True), self.landing_rejects, ["file_name"])
+        lost = {r.sale_date for r in gone.select("sale_date").distinct().collect()}
+        new = {r.sale_date for r in pairs(written).select("sale_date").distinct().collect()}
+        return sorted(lost | new), sorted(lost), written
 
     def _load_sales(self, inputs: Inputs, deliveries: DataFrame) -> DataFrame:
         days, emptied, written = self._write_landing(inputs, deliveries)
@@ -291,9 +295,10 @@ class Warehouse:
 
     def _load_channels(self, inputs: Inputs, deliveries: DataFrame) -> None:
         rows = inputs.channel_rows.join(deliveries.select("file_id", "file_name"), "file_id")
-        layers.replace_partitions(
-            rows.select(*LANDED_CHANNELS_SCHEMA.fieldNames()), self.landing_channels, ["file_name"]
-        )
+        # A file delivered again without rows blanks what it held before.
+        blank = deliveries.select("file_name").join(rows, "file_name", "left_anti")
+        rows = rows.select(*LANDED_CHANNELS_SCHEMA.fieldNames()).unionByName(blank, allowMissingColumns=True)
+        layers.replace_partitions(rows, self.landing_channels, ["file_name"])
         cleaned = clean_channels(self.landed_channels())
         pairs = cleaned.groupBy("channel", "trade_group").agg(F.min("trade_type").alias("trade_type"))
         keyed = ordered_ids(

@@ -29,6 +29,15 @@ def with_delivery_seq(files: DataFrame, name: str = "delivery_seq") -> DataFrame
     )
 
 
+def with_name_seq(files: DataFrame, name: str = "delivery_seq") -> DataFrame:
+    """Add the position at which each delivery's file name was first delivered.
+
+    Row ids build on it, so a file that is delivered again unchanged keeps them.
+    """
+    return with_delivery_seq(files, "_seq").withColumn(
+        name, F.min("_seq").over(Window.partitionBy("file_name"))).drop("_seq")
+
+
 def with_version_rank(files: DataFrame, name: str = "version_rank") -> DataFrame:
     """Rank the deliveries of each file name, 1 for the latest (tie: larger file_id)."""
     w = Window.partitionBy("file_name").orderBy(F.col("received_at").desc(), F.col("file_id").desc())
@@ -36,15 +45,15 @@ def with_version_rank(files: DataFrame, name: str = "version_rank") -> DataFrame
 
 
 def current_deliveries(files: DataFrame, kind: str | None = None, form: str | None = None) -> DataFrame:
-    """The delivery that counts for each file name: latest received_at, then larger file_id."""
-    selected = files
-    if kind is not None:
-        selected = selected.where(F.col("kind") == kind)
-    if form is not None:
-        selected = selected.where(F.col("form") == form)
+    """The delivery that counts for each file name: latest received_at, then larger file_id.
+
+    With ``form``, names whose latest delivery has another form are left out.
+    """
+    selected = files if kind is None else files.where(F.col("kind") == kind)
     latest = selected.groupBy("file_name").agg(
         F.max(F.struct("received_at", "file_id")).alias("_latest")
     )
-    return selected.join(
+    current = selected.join(
         latest.select(F.col("_latest.file_id").alias("file_id")), "file_id", "left_semi"
     )
+    return current if form is None else current.where(F.col("form") == form)

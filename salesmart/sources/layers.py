@@ -88,11 +88,28 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
     """Name a Parquet directory as an external table, or refresh the existing name.
 
     A partitioned table recovers its partitions, so days written by later
-    loads become visible; a flat table is refreshed.
+    loads become visible; a flat table is refreshed. A name that stands for
+    another directory is pointed at this one.
     """
+    if spark.catalog.tableExists(name) and _location(spark, name) != _qualified(spark, path):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table, not a name for files elsewhere")
+        spark.sql(f"DROP TABLE {name}")  # only the name; the files of an external table stay
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
     has_partitions = any(c.isPartition for c in spark.catalog.listColumns(name))
     if partitioned and has_partitions:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme of its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    """The directory that a table name stands for."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return _qualified(spark, rows[0].data_type) if rows else ""

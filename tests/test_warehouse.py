@@ -2,22 +2,22 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from salesmart.plans.warehouse import Inputs, Warehouse
+from salesmart.plans.warehouse import Inputs, Warehouse, load_warehouse
 from salesmart.schemas import SALES_COLUMNS
 
 T0 = datetime.datetime(2020, 1, 5, 6, 0, 0)
 
 
-def _inputs(spark, deliveries, rows):
+def _inputs(spark, deliveries, rows, channel_rows=(), kind="sales"):
     files = spark.createDataFrame(
-        [(fid, name, "sales", "fields", datetime.date(2020, 1, 4), T0 + datetime.timedelta(hours=h))
+        [(fid, name, kind, "fields", datetime.date(2020, 1, 4), T0 + datetime.timedelta(hours=h))
          for fid, name, h in deliveries],
         "file_id long, file_name string, kind string, form string, extract_date date, received_at timestamp")
     schema = "file_id long, " + ", ".join(f"`{c}` string" for c in SALES_COLUMNS)
     sales = spark.createDataFrame([(fid, day, "1", "B", "O", "G", ch, "P", "C", "N", amt, "2020", "1", "1")
                                    for fid, day, ch, amt in rows], schema)
     lines = spark.createDataFrame([], "file_id long, line_no int, line string")
-    channels = spark.createDataFrame([], "file_id long, channel string, trade_group string, trade_type string")
+    channels = spark.createDataFrame(list(channel_rows), "file_id long, channel string, trade_group string, trade_type string")
     return Inputs(files, sales, lines, channels)
 
 
@@ -69,3 +69,45 @@ def test_registered_table_sees_new_days(spark, workdir):
     wh.load(_inputs(spark, [(1, "A", 0), (2, "B", 1)], ROWS))
     wh.register("t_sales", "t_channels")
     assert spark.sql("SELECT count(*) FROM t_sales").first()[0] == 4
+
+
+def test_stopped_delivery_that_is_then_replaced_leaves_nothing(spark, workdir):
+    inputs = _inputs(spark, [(1, "A", 0), (2, "B", 1)], ROWS)
+    wh = Warehouse(spark, workdir)
+    wh.land_only(inputs, wh.pending(inputs.files))
+    late = _inputs(spark, [(1, "A", 0), (2, "B", 1), (3, "A", 2), (4, "B", 3)], [*ROWS, (4, "1/3/2020", "M", "4.00")])
+    wh.load(late)
+    assert sorted(r[1:] for r in _silver(wh)) == [("2020-01-02", "K", "7.00"), ("2020-01-03", "M", "4.00")]
+    assert wh.rejects().count() == 0 and wh.landed().count() == 2
+
+
+def test_older_delivery_that_is_logged_late_changes_nothing(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.load(_inputs(spark, [(3, "A", 2)], ROWS))
+    before = _silver(wh)
+    assert wh.load(_inputs(spark, [(1, "A", 0), (3, "A", 2)], ROWS)) == 1
+    assert _silver(wh) == before and before[0][3] == "7.00"
+
+
+def test_unchanged_redelivery_keeps_ids(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    wh.load(_inputs(spark, [(1, "A", 0), (2, "B", 1)], ROWS))
+    before = _silver(wh)
+    again = [*ROWS, *[(9, *r[1:]) for r in ROWS if r[0] == 1]]
+    assert wh.load(_inputs(spark, [(1, "A", 0), (2, "B", 1), (9, "A", 5)], again)) == 1
+    assert _silver(wh) == before
+
+
+def test_channel_file_delivered_again_without_rows_is_emptied(spark, workdir):
+    wh, rows = Warehouse(spark, workdir), [(1, "K", "G", "T"), (2, "L", "G", "T")]
+    wh.load(_inputs(spark, [(1, "c", 0), (2, "d", 1)], [], rows, "channels"))
+    assert wh.channels().count() == 2
+    wh.load(_inputs(spark, [(1, "c", 0), (2, "d", 1), (3, "c", 2)], [], rows, "channels"))
+    assert [r.channel for r in wh.landed_channels().collect()] == ["L"] and wh.channels().count() == 1
+
+
+def test_second_load_under_the_same_table_name_returns_its_own_rows(spark, workdir):
+    for fid, name in ((1, "A"), (2, "B")):
+        inputs = _inputs(spark, [(fid, name, 0)], ROWS)
+        got = load_warehouse(spark, inputs, f"{workdir}/{name}", "same_sales", "same_channels")
+        assert {r.channel for r in got.collect()} == {"K" if name == "A" else "L"}
