@@ -11,9 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of one delivery that one task numbers; larger deliveries are split.
-ROWS_PER_BUCKET = 1_000_000
-# Row ids are delivery_seq * 2**32 + ordinal, so a delivery holds < 2**32 rows.
+# Row ids are delivery_seq * 2**32 + ordinal, so a delivery holds at most 2**32 rows.
 ORDINAL_BITS = 32
 
 
@@ -64,47 +62,28 @@ def string_prefix_bucket(col: Column | str, length: int = 2) -> Column:
     return F.substring(c, 1, length)
 
 
-def delivery_row_ids(
-    df: DataFrame,
-    seq_col: str,
-    content: Sequence[str],
-    name: str = "id",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+def delivery_row_ids(df: DataFrame, seq_col: str, content: Sequence[str], name: str = "id") -> DataFrame:
     """Give every row of a delivery a 64-bit id: ``seq * 2**32 + ordinal``.
 
-    ``seq_col`` holds the delivery's position in the delivery log, so ids of
-    one delivery never depend on other deliveries' rows. The ordinal numbers
-    the delivery's rows in the order of their content; identical rows are
-    interchangeable, so the ids do not depend on partitioning. A large delivery
-    is split into content-hash buckets of about ``rows_per_bucket`` rows, each
-    numbered in its own task and shifted by the sizes of earlier buckets.
+    ``seq_col`` holds the position of the delivery's file name in the delivery
+    log, so ids of one delivery never depend on other deliveries' rows. The
+    ordinal numbers the delivery's rows in the order of their content; identical
+    rows are interchangeable, so the ids do not depend on partitioning. Rows that
+    share the first two content columns are numbered together, in parallel for
+    all of them, and shifted by the number of rows that come before.
     """
-    content_cols = [F.col(c) for c in content]
-    sizes = df.groupBy(seq_col).agg(F.count(F.lit(1)).alias("_n"))
-    x = df.join(sizes, seq_col).withColumn(
-        "_b",
-        F.pmod(
-            F.xxhash64(*content_cols),
-            F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))),
-        ),
-    )
-    bucket_sizes = x.groupBy(seq_col, "_b").agg(F.count(F.lit(1)).alias("_bn"))
-    before = (
-        Window.partitionBy(seq_col)
-        .orderBy("_b")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = bucket_sizes.select(
-        seq_col, "_b", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off")
-    )
-    local = F.row_number().over(
-        Window.partitionBy(seq_col, "_b").orderBy(*[c.asc_nulls_first() for c in content_cols])
-    )
-    x = x.withColumn("_local", local).join(offsets, [seq_col, "_b"])
+    lead, rest = list(content[:2]), list(content[2:]) or list(content[:1])
+    sizes = df.groupBy(seq_col, *lead).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(seq_col).orderBy(*[F.col(c).asc_nulls_first() for c in lead]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    keys = [seq_col, *lead]
+    offsets = sizes.select(
+        *[F.col(c).alias(f"_key{k}") for k, c in enumerate(keys)], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in rest]))
+    numbered = df.withColumn("_local", local)
+    same = [numbered[c].eqNullSafe(offsets[f"_key{k}"]) for k, c in enumerate(keys)]
     ordinal = F.col("_off") + F.col("_local") - F.lit(1)
     row_id = F.when(
-        F.col("_n") >= F.lit(1 << ORDINAL_BITS),
-        F.raise_error(F.lit("a delivery holds 2**32 rows or more")),
+        ordinal >= F.lit(1 << ORDINAL_BITS), F.raise_error(F.lit("a delivery holds more than 2**32 rows"))
     ).otherwise(F.col(seq_col).cast("long") * F.lit(1 << ORDINAL_BITS) + ordinal)
-    return x.withColumn(name, row_id.cast("long")).drop("_n", "_b", "_off", "_local")
+    return numbered.join(offsets, same).withColumn(name, row_id.cast("long")).drop("_local", *offsets.columns)

@@ -206,11 +206,10 @@ class Warehouse:
         pending = self.pending(inputs.files)
         if max_deliveries is not None:
             pending = self._mark_applied(pending.orderBy("delivery_seq").limit(max_deliveries))
-        pending = pending.cache()
+        pending = materialize(pending)
         kinds = {(r.kind, r.applied): r["count"] for r in pending.groupBy("kind", "applied").count().collect()}
         count = sum(kinds.values())
         if count == 0:
-            pending.unpersist()
             return 0
         applied = pending.where("applied")
         written = None
@@ -223,7 +222,6 @@ class Warehouse:
         else:
             log = pending.join(written.select("file_id", "landed_rows"), "file_id", "left")
         layers.append(log.select(*LOG_SCHEMA.fieldNames()).coalesce(1), self.log)
-        pending.unpersist()
         return count
 
     def land_only(self, inputs: Inputs, deliveries: DataFrame) -> None:
@@ -242,7 +240,8 @@ class Warehouse:
         blanked in the same write. Returns the touched days and those that lost
         a partition (both bounded by the calendar), and what was recorded.
         """
-        raw = self.delivered_sales(inputs, deliveries)
+        # Written once, so that the source is neither read nor parsed again for each of the steps below.
+        raw = materialize(self.delivered_sales(inputs, deliveries))
         day = parse_mdy_date(clean(F.col("sale_date")))
         held = raw.select("file_id", day.alias("day")).groupBy("file_id").agg(
             F.array_sort(F.collect_set("day")).alias("landed_days"), F.count("day").alias("landed_rows"),

@@ -16,8 +16,8 @@ def test_ordered_ids_are_dense_and_ordered(spark):
 def test_row_ids_unique_and_stable_under_repartition(spark):
     rows = [(1, "x", 5), (1, "x", 5), (1, "y", None), (2, "x", 5), (2, None, None)] * 3
     df = spark.createDataFrame(rows, "delivery_seq long, a string, b int")
-    ids1 = delivery_row_ids(df.repartition(1), "delivery_seq", ["a", "b"], rows_per_bucket=2)
-    ids8 = delivery_row_ids(df.repartition(8), "delivery_seq", ["a", "b"], rows_per_bucket=2)
+    ids1 = delivery_row_ids(df.repartition(1), "delivery_seq", ["a", "b"])
+    ids8 = delivery_row_ids(df.repartition(8), "delivery_seq", ["a", "b"])
     a = sorted((r.id, r.a, r.b) for r in ids1.collect())
     b = sorted((r.id, r.a, r.b) for r in ids8.collect())
     assert a == b
