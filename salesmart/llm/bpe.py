@@ -33,7 +33,8 @@ RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # A run never continues over this spot, so a text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 SLICE_CHARS = 1 << 16
-CACHED_RUNS = 500_000
+CACHED_RUNS = 300_000
+KEPT_RUNS = 60_000
 CACHED_BYTES = 64
 NO_MERGE = 1 << 62
 
@@ -153,7 +154,7 @@ class Tokenizer:
 
 
 class _RunCache(dict):
-    """Packed tokens of recent short runs; the older half goes when it is full."""
+    """Packed tokens of short runs. When it is full, those seen first stay: frequent words come early."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -164,11 +165,16 @@ class _RunCache(dict):
         if len(piece) > CACHED_BYTES:
             return packed(self.tokenizer.stable_tokens(piece))
         if len(self) >= CACHED_RUNS:
-            for old in list(islice(self, CACHED_RUNS // 2)):
-                del self[old]
+            self.trim()
         self[run] = found = packed(self.tokenizer.merge(piece))
         return found
 
+    def trim(self) -> None:
+        """Keep KEPT_RUNS runs only."""
+        kept = list(islice(self.items(), KEPT_RUNS))
+        self.clear()
+        self.update(kept)
+
 
 def packed(ids) -> bytes:
     """Integers as little-endian unsigned 32-bit values."""
@@ -235,6 +241,7 @@ def encode(text: Column | str, definition: str) -> Column:
         tokenizer = _loaded(definition)
         for batch in batches:
             yield pa.array((tokenizer.encode(t.as_py() or "") for t in batch), pa.binary())
+        tokenizer.runs.trim()  # the worker process lives on and may do other work next
 
     return tokens(text)
 
