@@ -7,14 +7,10 @@ partition instead of the rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from salesmart.operators.relational import materialize
 
 
 def approx_distinct(df: DataFrame, group: Sequence[str], col: str, rsd: float = 0.01,
@@ -37,57 +33,19 @@ def approx_quantiles(df: DataFrame, group: Sequence[str], col: str, probs: Seque
     return agg.select(*group, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("item", T.StringType()), T.StructField("count", T.LongType()),
-     T.StructField("rows", T.LongType())]
-)
-
-
-def _misra_gries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for b in batches:
-            rows += len(b)
-            c = b["item"].dropna().value_counts()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > capacity:
-                # Mergeable reduction: subtract the (capacity+1)-th largest count.
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        out = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values.astype("int64"),
-                            "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})],
-                        ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> DataFrame:
     """Items holding at least ``support`` of all rows, in one pass, with approximate counts.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters
-    (NULLs are not items); summaries add up across partitions. Every estimate
-    lies within ``error * N`` below the true count, so every item with share
-    at least ``support + error / 2`` is reported, none below
-    ``support - error / 2``, and reported counts (the estimate plus half the
-    error bound) are within ``error * N / 2`` of the truth.
+    Spark's frequent-items sketch is off by at most 3.5 rows in as many as it
+    tracks items, so it tracks enough to keep counts within ``error`` of all
+    rows. NULLs count as rows but are not reported.
     """
-    capacity = math.ceil(1.0 / error - 1e-9)
-    summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(
-        _misra_gries(capacity), _SUMMARY_SCHEMA
-    )
-    merged = materialize(
-        summaries.groupBy("item").agg(F.sum("count").alias("c"), F.sum("rows").alias("r"))
-    )
-    n = merged.agg(F.sum("r")).first()[0] or 0
-    slack = n / (capacity + 1) / 2
-    return (
-        merged.where(F.col("item").isNotNull() & (F.col("c") + F.lit(slack) >= F.lit(support * n)))
-        .select(F.col("item").alias(col), F.round(F.col("c") + F.lit(slack)).cast("long").alias("approx_rows"))
-    )
+    tracked = max(1000, math.ceil(4 / error))
+    most = math.ceil(1 / support) + 2
+    found = df.agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_n"))
+    return found.select("_n", F.inline("_top")).where(
+        F.col("item").isNotNull() & (F.col("count") >= F.lit(support) * F.col("_n"))
+    ).select(F.col("item").alias(col), F.col("count").alias("approx_rows"))
 
 
 def sample_per_group(df: DataFrame, group: Sequence[str], k: int, seed: int, unique: Column) -> DataFrame:

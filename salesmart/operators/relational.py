@@ -1,10 +1,10 @@
-"""Joins, deduplication, ordered limits and size-checked broadcasts."""
+"""Joins, deduplication and size-checked broadcasts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.session import checkpoint_dir
@@ -52,17 +52,3 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         return df.select(*keys).distinct()
     best = F.min(F.struct(*[F.col(c) for c in rest])).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
-def limit_ordered(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows in a fixed order (a top-n sort, not a full sort)."""
-    return df.orderBy(*order).limit(n)
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Equality on every key with NULL matching NULL."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

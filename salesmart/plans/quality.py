@@ -57,7 +57,7 @@ def duplicate_sales_report(files: DataFrame, sales_rows: DataFrame) -> DataFrame
     per_file = per_row.groupBy("file_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    return cur.join(per_file, "file_id").select(
+    return cur.join(per_file, "file_id", "left").na.fill(0, ["rows", "distinct_rows"]).select(
         "file_name",
         F.col("rows").cast("long").alias("rows"),
         "distinct_rows",

@@ -66,8 +66,3 @@ def read_clean_channels(spark: SparkSession, path: str | list[str], encoding: st
     df = read_delimited(spark, path, CHANNEL_RAW_SCHEMA, sep=",", encoding=encoding, strict=strict)
     df = df.toDF(*CHANNEL_COLUMNS, "file_name")
     return clean_columns(df, CHANNEL_COLUMNS)
-
-
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename by a map in one step; absent names are ignored, swaps work."""
-    return df.toDF(*[mapping.get(c, c) for c in df.columns])

@@ -141,7 +141,7 @@ def scan_strict(lines: DataFrame, key: str = "file_name") -> DataFrame:
 
 
 def load_strict(lines: DataFrame, path: str, key: str = "file_name") -> DataFrame:
-    """Write the parsed rows of accepted files to ``path``; fail naming any rejected file.
+    """Write the parsed rows of accepted files to ``path``; fail with the number of rejected files.
 
     A rejected file writes nothing. Returns the scan report when all files
     are accepted.
@@ -149,7 +149,8 @@ def load_strict(lines: DataFrame, path: str, key: str = "file_name") -> DataFram
     report = scan_strict(lines, key)
     accepted = report.where("accepted").select(key)
     parse_lines(lines.join(accepted, key, "left_semi"), key).write.mode("overwrite").partitionBy(key).parquet(path)
-    rejected = [r[key] for r in report.where(~F.col("accepted")).select(key).orderBy(key).limit(20).collect()]
-    if rejected:
-        raise ValueError(f"strict load rejected file(s): {', '.join(map(str, rejected))}")
+    rejected = report.where(~F.col("accepted"))
+    total, first = rejected.agg(F.count(F.lit(1)), F.min(key)).first()
+    if total:
+        raise ValueError(f"strict load rejected {total} file(s), the first by name is {first}")
     return report
