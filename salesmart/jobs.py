@@ -167,8 +167,8 @@ def restart_load_after_stop(spark: SparkSession, folder: str, first_stop: int =
 
     The first run applies deliveries one at a time and stops after
     ``first_stop``. The second run continues to ``second_stop`` and stops
-    while writing the next sales delivery: its landing partitions are written
-    but it is not recorded as completed. The last run resumes with everything
+    while writing a sales delivery, one that a later delivery replaces if there
+    is any: its landing partitions are written but it is not recorded as completed. The last run resumes with everything
     left, redoing the partial delivery, and gives the rows of one
     uninterrupted load.
     """
@@ -178,8 +178,8 @@ def restart_load_after_stop(spark: SparkSession, folder: str, first_stop: int =
     for _ in range(first_stop):
         wh.load(inputs, max_deliveries=1)
     wh.load(inputs, max_deliveries=second_stop - first_stop)
-    pending = wh.pending(inputs.files).where((F.col("kind") == "sales") & F.col("applied"))
-    partial = pending.orderBy("delivery_seq").limit(1)
+    pending = wh.pending(inputs.files).where(F.col("kind") == "sales")
+    partial = pending.orderBy("applied", "delivery_seq").limit(1)
     if partial.count():
         wh.land_only(inputs, partial)
     wh.load(inputs)
