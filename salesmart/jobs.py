@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from salesmart.operators import approx
 from salesmart.operators.relational import materialize
-from salesmart.plans import dimensions, landing, quality, reports, silver, star
+from salesmart.plans import dimensions, history, landing, quality, reports, silver, star
 from salesmart.plans.warehouse import Inputs, Warehouse, load_warehouse as _load_warehouse
 from salesmart.schemas import CHANNEL_COLUMNS, SALES_COLUMNS, SILVER_SALES_COLUMNS, TOTAL_TYPE
 from salesmart.functions import clean, to_amount
@@ -67,11 +67,27 @@ class Tables:
     def typed(self) -> DataFrame:
         return silver.typed_sales(self.files, self.sales_rows)
 
+    def all_typed(self) -> DataFrame:
+        """Typed current sales of both forms, with their delivery's attributes."""
+        rows = landing.delivered_rows(self.sales_rows, self.lines)
+        current = landing.sales_deliveries(self.files, with_seq=False)
+        return silver.type_sales(landing.landed_sales(landing.attach_deliveries(rows, current)))
+
     def star(self, with_ids: bool = True) -> star.Star:
         """The star over the current sales; without ids its ``sale_id`` is NULL."""
         return star.Star(self.refined() if with_ids else self.typed(), self.files, self.channel_rows)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a table to a fresh folder and return it as stored."""
+    path = os.path.join(scratch_dir(spark, name), name)
+    if partition_by:
+        layers.replace_partitions(df, path, partition_by)
+    else:
+        layers.overwrite(df, path)
+    return layers.read_layer(spark, path, df.schema).select(*df.columns)
+
+
 # ----- landing and silver ----------------------------------------------------------
 def _fields_warehouse(spark: SparkSession, t: Tables, name: str) -> Warehouse:
     wh = Warehouse(spark, scratch_dir(spark, name))
@@ -108,8 +124,9 @@ def refine_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refine_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed silver sales with stable ids, written by day."""
+    """Typed silver sales with stable ids, written by day, with a report of values lost by casts beside them."""
     wh = _fields_warehouse(spark, Tables(spark, folder), "refine_sales")
+    layers.overwrite(silver.cast_loss_report(wh.landed()), os.path.join(wh.root, "cast_losses"))
     return wh.silver()
 
 
@@ -333,26 +350,29 @@ def upsert_package_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----- the star schema -------------------------------------------------------------
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star.dim_product(silver.typed_sales(Tables(spark, folder).files, Tables(spark, folder).sales_rows))
+    """Write the product dimension."""
+    return _stored(spark, star.dim_product(Tables(spark, folder).typed()), "dim_product")
 
 
 def dim_package(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return star.dim_package(silver.typed_sales(t.files, t.sales_rows))
+    """Write the package dimension."""
+    return _stored(spark, star.dim_package(Tables(spark, folder).typed()), "dim_package")
 
 
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the channel dimension."""
     t = Tables(spark, folder)
-    return star.dim_channel(t.files, t.channel_rows)
+    return _stored(spark, star.dim_channel(t.files, t.channel_rows), "dim_channel")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return star.dim_date(silver.typed_sales(t.files, t.sales_rows))
+    """Write the date dimension."""
+    return _stored(spark, star.dim_date(Tables(spark, folder).typed()), "dim_date")
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).star().fact
+    """Write the sales fact, partitioned by sale day."""
+    return _stored(spark, Tables(spark, folder).star().fact, "fact_sales", ("sale_date",))
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,26 +515,44 @@ def sales_group_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_layer_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts and value across input, rejects, landing, silver, fact and star."""
+    """Load and build all layers, then count each as stored: input, rejects, landing, silver, fact and star."""
     t = Tables(spark, folder)
     cur = current_deliveries(t.files, kind="sales").select("file_id")
-    s = t.star(with_ids=False)
-    typed_landing = silver.type_sales(landing.land_sales(t.files, t.sales_rows))
+    wh = _fields_warehouse(spark, t, "reconcile")
+    built = star.Star(wh.silver(), t.files, t.channel_rows)
+    built.fact = _stored(spark, built.fact, "fact_sales", ("sale_date",))
+    return quality.layer_totals({
+        "input": t.sales_rows.join(cur, "file_id", "left_semi"), "rejects": wh.rejects(),
+        "landing": silver.type_sales(wh.landed()), "silver": wh.silver(), "fact": built.fact, "star": built.star(),
+    })
 
-    def layer(name: str, df: DataFrame, with_amount: bool) -> DataFrame:
-        amount = F.sum("amount").cast(TOTAL_TYPE) if with_amount else F.lit(None).cast(TOTAL_TYPE)
-        return df.agg(F.count(F.lit(1)).alias("row_count"), amount.alias("amount")).select(
-            F.lit(name).alias("layer"), "row_count", "amount"
-        )
 
-    return (
-        layer("input", t.sales_rows.join(cur, "file_id", "left_semi"), False)
-        .unionByName(layer("rejects", landing.quarantine_bad_sales(t.files, t.sales_rows), False))
-        .unionByName(layer("landing", typed_landing, True))
-        .unionByName(layer("silver", s.refined, True))
-        .unionByName(layer("fact", s.fact, True))
-        .unionByName(layer("star", s.star(), True))
-    )
+def late_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale day, how many sales arrived more than a week later."""
+    return quality.late_rows_by_day(Tables(spark, folder).all_typed())
+
+
+def volume_by_org_unit_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales count and value per organisation unit and month."""
+    return reports.volume_by_org_unit_month(Tables(spark, folder).all_typed())
+
+
+def brand_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Flavour codes that are sold under several brand names."""
+    return reports.brand_alias_candidates(Tables(spark, folder).all_typed())
+
+
+def monthly_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sales month's total as known at the end of each month with deliveries."""
+    t = Tables(spark, folder)
+    rows = landing.delivered_rows(t.sales_rows, t.lines)
+    return history.monthly_restatements(t.files, silver.type_sales(landing.landed_sales(rows)))
+
+
+def channel_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dated history of every channel's groups and types."""
+    t = Tables(spark, folder)
+    return _stored(spark, history.channel_listings(t.files, t.channel_rows), "channel_listings")
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:

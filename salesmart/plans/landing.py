@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import clean, parse_mdy_date
 from salesmart.schemas import CHANNEL_COLUMNS, SALES_COLUMNS
 from salesmart.sources.deliveries import current_deliveries, with_name_seq
+from salesmart.sources.text_extracts import parse_lines
 
 # Delivery attributes carried along with each delivered row.
 DELIVERY_COLUMNS = ("file_id", "file_name", "extract_date", "received_at", "delivery_seq")
@@ -35,6 +36,12 @@ def sales_deliveries(files: DataFrame, current_only: bool = True, with_seq: bool
     return seq.select(*DELIVERY_COLUMNS)
 
 
+def delivered_rows(sales_rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Raw sales rows of both forms, keyed by ``file_id``: those read into a table, and parsed text lines."""
+    text = parse_lines(lines, key="file_id")
+    return sales_rows.select("file_id", *SALES_COLUMNS).unionByName(text.select("file_id", *SALES_COLUMNS))
+
+
 def attach_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Keep the rows of the given deliveries and add their attributes.
 

@@ -6,6 +6,8 @@ late rows are loaded, unmatched channels stay in the fact with a NULL key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -243,3 +245,22 @@ def check_foreign_key(fact_wide: DataFrame, products: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def late_rows_by_day(sales: DataFrame, days: int = 7) -> DataFrame:
+    """Per sale day, the sales whose delivery (``received_at``) came more than ``days`` days after it."""
+    late = F.date_diff(F.to_date("received_at"), "sale_date") > days
+    return sales.groupBy("sale_date").agg(
+        F.count("*").alias("sales_rows"), F.count_if(late).alias("late_rows"),
+        F.sum(F.when(late, F.col("amount"))).cast(TOTAL_TYPE).alias("late_amount"))
+
+
+def layer_totals(stored: dict[str, DataFrame]) -> DataFrame:
+    """Row count of every layer, and its value where it has a typed amount."""
+    def total(name: str, rows: DataFrame) -> DataFrame:
+        typed = dict(rows.dtypes).get("amount", "").startswith("decimal")
+        amount = F.sum("amount") if typed else F.lit(None)
+        return rows.agg(F.count("*").alias("row_count"), amount.cast(TOTAL_TYPE).alias("amount")).select(
+            F.lit(name).alias("layer"), "row_count", "amount")
+
+    return reduce(DataFrame.unionByName, [total(name, rows) for name, rows in stored.items()])

@@ -163,3 +163,24 @@ def returns_share_by_channel(star: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(neg, F.col("amount"))), F.lit(0)).cast(TOTAL_TYPE).alias("return_amount"),
     )
     return per.withColumn("return_share", (F.col("return_rows") / F.col("valued_rows")).cast("double"))
+
+
+def volume_by_org_unit_month(sales: DataFrame) -> DataFrame:
+    """Sales count and value per organisation unit and calendar month of the sale."""
+    return sales.groupBy("org_unit", F.trunc("sale_date", "month").alias("month_start")).agg(
+        F.count("*").alias("sales_rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
+
+
+def brand_alias_candidates(sales: DataFrame) -> DataFrame:
+    """Flavour codes sold under several brand names, with each name's volume.
+
+    Names that differ only in case are one, shown in its most frequent
+    spelling (ties: the smallest).
+    """
+    spellings = sales.where("flavor_code is not null and brand != ''").groupBy("flavor_code", "brand").agg(
+        F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    names = spellings.groupBy("flavor_code", F.lower("brand").alias("name")).agg(
+        F.min(F.struct(-F.col("n"), "brand"))["brand"].alias("brand"), F.sum("n").alias("sales_rows"),
+        F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
+    several = F.count("*").over(Window.partitionBy("flavor_code"))
+    return names.withColumn("several", several).where("several > 1").select("flavor_code", "brand", "sales_rows", "amount")

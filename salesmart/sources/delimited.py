@@ -48,8 +48,15 @@ def read_delimited(
     )
     if encoding.upper().replace("-", "") not in ("UTF8", "USASCII", "ISO88591"):
         reader = reader.option("multiLine", True)
-    df = reader.csv(path)
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
+        return reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
+    df = reader.csv(path).withColumn("file_name", F.col("_metadata.file_name"))
+    if sep.strip():
+        return df
+    # The reader passes over lines of nothing but white space, also where separators make them rows of blank fields.
+    lines = spark.read.text(path).where(F.col("value").contains(sep) & F.col("value").rlike(r"^[\x00-\x20]*$"))
+    fields = F.from_csv("value", ", ".join(f"`{name}` string" for name in schema.names), {"sep": sep})
+    blank = lines.select(fields.alias("f"), F.col("_metadata.file_name").alias("file_name"))
+    return df.unionByName(blank.select("f.*", "file_name"))
 
 
 def read_clean_sales(spark: SparkSession, path: str | list[str], encoding: str = "UTF-8",

@@ -8,6 +8,8 @@ Everything after that is per line and runs in parallel.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,30 +17,35 @@ from pyspark.sql import types as T
 from salesmart.functions import clean
 from salesmart.schemas import SALES_COLUMNS, SALES_RAW_HEADER
 
-_FIELDS_SCHEMA = ", ".join(f"`{c}` string" for c in SALES_COLUMNS)
-_CSV_OPTIONS = {"sep": "\t", "quote": '"', "escape": '"'}
-
 
 def read_text_files(spark: SparkSession, path: str, encodings: DataFrame | None = None,
                     default_encoding: str = "UTF-8") -> DataFrame:
     """Numbered lines ``(file_name, line_no, line)`` of every file under ``path``.
 
-    ``encodings`` maps ``file_name`` to a charset name; files it does not name,
-    or names with NULL, are read as ``default_encoding``. Line numbers start at
-    1; the newline is removed, a carriage return before it is kept. A final
-    newline does not start an extra line.
+    ``encodings`` maps ``file_name`` to a charset name. Other files are read as
+    UTF-16 if they start with its byte-order mark, else as ``default_encoding``.
     """
     raw = spark.read.format("binaryFile").load(path).select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"
     )
     if encodings is not None:
-        raw = raw.join(F.broadcast(encodings.select("file_name", "encoding")), "file_name", "left")
+        raw = raw.join(encodings.select("file_name", "encoding"), "file_name", "left")
     else:
         raw = raw.withColumn("encoding", F.lit(None).cast("string"))
-    text = F.expr("decode(content, coalesce(encoding, '%s'))" % default_encoding)
+    return number_lines(raw, "file_name", default_encoding)
+
+
+def number_lines(files: DataFrame, key: str, default_encoding: str = "UTF-8") -> DataFrame:
+    """Numbered lines ``(key, line_no, line)`` of files given by ``key``, ``encoding`` and ``content``.
+
+    Line numbers start at 1; the newline is removed, a carriage return before
+    it is kept. A final newline does not start an extra line.
+    """
+    marked = F.when(F.hex(F.substring("content", 1, 2)).isin("FEFF", "FFFE"), "UTF-16")
+    text = F.call_function("decode", F.col("content"), F.coalesce("encoding", marked, F.lit(default_encoding)))
     body = F.regexp_replace(text, r"\n\z", "")
-    return raw.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    return files.select(key, F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
+        key, (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
@@ -69,13 +76,28 @@ def parse_lines(lines: DataFrame, key: str = "file_name") -> DataFrame:
     fields are NULL, extra fields are dropped, an empty field is NULL. No other
     cleaning. One row per kept line, with ``key`` and ``line_no``.
     """
-    kept = data_lines(lines)
-    parsed = kept.select(key, "line_no", F.from_csv("line", _FIELDS_SCHEMA, _CSV_OPTIONS).alias("_f"))
-    return parsed.select(
-        key, "line_no", *[F.nullif(F.col(f"_f.`{c}`"), F.lit("")).alias(c) for c in SALES_COLUMNS]
+    return parse_fields(data_lines(lines), key, SALES_COLUMNS, "\t")
+
+
+def parse_fields(lines: DataFrame, key: str, columns: Sequence[str], sep: str) -> DataFrame:
+    """Split every line into ``columns`` by position, keeping ``key`` and ``line_no``; an empty field is NULL."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    fields = F.from_csv(strip_carriage_return(F.col("line")), schema, {"sep": sep, "quote": '"', "escape": '"'})
+    return lines.select(key, "line_no", fields.alias("_f")).select(
+        key, "line_no", *[F.nullif(F.col(f"_f.`{c}`"), F.lit("")).alias(c) for c in columns]
     )
 
 
+def parse_and_count(lines: DataFrame, path: str, key: str = "file_name") -> DataFrame:
+    """Write the parsed rows to ``path/rows`` and each file's short and long rows to ``path/line_shapes``.
+
+    Returns the rows as written.
+    """
+    parse_lines(lines, key).write.parquet(f"{path}/rows")
+    line_shapes(lines, key).write.parquet(f"{path}/line_shapes")
+    return lines.sparkSession.read.parquet(f"{path}/rows")
+
+
 def line_shapes(lines: DataFrame, key: str = "file_name", expected: int = len(SALES_COLUMNS)) -> DataFrame:
     """Per file: kept data lines, and how many are short or long against ``expected`` fields."""
     n = field_count(F.col("line"))
