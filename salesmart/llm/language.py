@@ -91,19 +91,37 @@ def learn_languages(
     Learns from at most ``sample_per_language`` texts of each language, those
     whose ids have the smallest hashes. Rows with a NULL language are ignored.
     """
-    rows = labelled.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = rows.where("lang is not null").select("id", "lang") \
-        .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_per_language)
+    rows = labelled.where(F.col(lang).isNotNull()).select(
+        F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
+
+    @F.arrow_udf("binary")
+    def bundled(texts: pa.Array) -> pa.Array:
+        vectors = (_bundler().bundle(t.as_py()) for t in texts)
+        return pa.array((None if v is None else v.tobytes() for v in vectors), pa.binary())
 
     def prototype(group: pa.Table) -> pa.Table:
-        vectors = [v for t in group.column("text") if (v := _bundler().bundle(t.as_py())) is not None]
-        total = np.sum(vectors, axis=0, dtype=np.float64) if vectors else np.zeros(0)
+        total = np.sum([np.frombuffer(v.as_py(), np.float32) for v in group.column("vector")], axis=0, dtype=np.float64)
         return pa.table({"lang": group.column("lang")[:1], "vector": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
-    chosen = rows.select("id", "text").join(sample.select("id", "lang"), "id")
-    found = chosen.groupBy("lang").applyInArrow(prototype, "lang string, vector array<double>").collect()
-    return {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in sorted(found) if r.vector}
+    chosen = rows.join(_sample(rows.select("id", "lang"), sample_per_language), ["id", "lang"], "left_semi")
+    vectors = chosen.select("lang", bundled("text").alias("vector")).where("vector is not null")
+    found = vectors.groupBy("lang").applyInArrow(prototype, "lang string, vector array<double>").collect()
+    return {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in sorted(found)}
+
+
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows (id, lang) of every language whose ids have the smallest hashes.
+
+    Rows are first counted by the bit length of their hash, so that only about
+    twice ``size`` of a language meet in one task, however many it has.
+    """
+    rows = rows.withColumn("hash", F.xxhash64("id")).withColumn("bits", F.length(F.bin("hash")))
+    shorter = Window.partitionBy("lang").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("lang", "bits").agg(F.count("*").alias("n"))
+    enough = counts.withColumn("before", F.coalesce(F.sum("n").over(shorter), F.lit(0))).where(F.col("before") < size)
+    by_hash = Window.partitionBy("lang").orderBy("bits", "hash", "id")
+    near = rows.join(enough.select("lang", "bits"), ["lang", "bits"], "left_semi")
+    return near.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= size).select("id", "lang")
 
 
 def nearest_language(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
