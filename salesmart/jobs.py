@@ -400,13 +400,13 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----- reports ------------------------------------------------------------------
-def _star_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The star for reports, which never need row identity."""
-    return Tables(spark, folder).star(with_ids=False).star()
+def _totals(spark: SparkSession, folder: str) -> star.SalesTotals:
+    t = Tables(spark, folder)
+    return star.SalesTotals(t.typed(), t.files, t.channel_rows)
 
 
 def volume_by_group_brand_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.volume_by_group_brand_year(_star_rows(spark, folder))
+    return reports.volume_by_group_brand_year(_totals(spark, folder))
 
 
 def volume_by_year_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,48 +415,47 @@ def volume_by_year_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def volume_rollup_group_type(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.volume_rollup_group_type(_star_rows(spark, folder))
+    return reports.volume_rollup_group_type(_totals(spark, folder))
 
 
 def brand_year_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.brand_year_pivot(_star_rows(spark, folder))
+    return reports.brand_year_pivot(_totals(spark, folder))
 
 
 def monthly_volume_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_volume_by_channel(_star_rows(spark, folder))
+    return reports.monthly_volume_by_channel(_totals(spark, folder))
 
 
 def channel_share_within_group(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.channel_share_within_group(_star_rows(spark, folder))
+    return reports.channel_share_within_group(_totals(spark, folder))
 
 
 def package_mix_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.package_mix_by_channel(_star_rows(spark, folder))
+    return reports.package_mix_by_channel(_totals(spark, folder))
 
 
 def top_brands_per_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_brands_per_channel(_star_rows(spark, folder))
+    return reports.top_brands_per_channel(_totals(spark, folder))
 
 
 def yoy_growth_by_brand(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.yoy_growth_by_brand(_star_rows(spark, folder))
+    return reports.yoy_growth_by_brand(_totals(spark, folder))
 
 
 def daily_volume_moving_average(spark: SparkSession, folder: str) -> DataFrame:
-    s = Tables(spark, folder).star(with_ids=False)
-    return reports.daily_volume_moving_average(s.star(), s.dates)
+    return reports.daily_volume_moving_average(_totals(spark, folder))
 
 
 def running_total_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_total_by_year(_star_rows(spark, folder))
+    return reports.running_total_by_year(_totals(spark, folder))
 
 
 def org_unit_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.org_unit_ranking(_star_rows(spark, folder))
+    return reports.org_unit_ranking(_totals(spark, folder))
 
 
 def returns_share_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.returns_share_by_channel(_star_rows(spark, folder))
+    return reports.returns_share_by_channel(_totals(spark, folder))
 
 
 # ----- quality -------------------------------------------------------------------
@@ -564,12 +563,14 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 # ----- sketches and samples ------------------------------------------------------------
 def approx_distinct_brands_per_channel(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _star_rows(spark, folder).where(F.col("channel").isNotNull() & F.col("brand").isNotNull())
+    totals = _totals(spark, folder)
+    rows = totals.with_channels(totals.sales.select("channel", "brand")).where("channel is not null and brand is not null")
     return approx.approx_distinct(rows, ["channel"], "brand", rsd=0.01, name="distinct_brands")
 
 
 def approx_amount_quantiles_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    q = approx.approx_quantiles(_star_rows(spark, folder), ["trade_group"], "amount",
+    totals = _totals(spark, folder)
+    q = approx.approx_quantiles(totals.with_channels(totals.sales.select("channel", "amount")), ["trade_group"], "amount",
                                 [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("trade_group", F.col("n").alias("valued_rows"), "p50", "p90", "p99")
 

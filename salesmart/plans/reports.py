@@ -1,8 +1,8 @@
-"""Reports over the star view and the silver sales.
+"""Reports over the silver sales and their dimensions.
 
-Each report is one partial-then-final aggregation over the sales, so a hot
-channel or brand is combined before the shuffle; windows run only over the
-aggregated result, whose size is set by the number of groups.
+Each report groups the sales before anything else, so a hot channel or brand is
+combined before the shuffle; joins with dimensions and windows run only over
+the groups.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.relational import materialize
+from salesmart.plans.star import SalesTotals, dim_date
 from salesmart.schemas import TOTAL_TYPE
 
 
@@ -19,79 +21,61 @@ def _total(col: str = "amount") -> Column:
     return F.sum(col).cast(TOTAL_TYPE)
 
 
-def _rows() -> Column:
-    return F.count(F.lit(1))
+def _or_zero(amount: Column | str) -> Column:
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL_TYPE)
 
 
-def volume_by_group_brand_year(star: DataFrame) -> DataFrame:
+def volume_by_group_brand_year(sales: SalesTotals) -> DataFrame:
     """Sales count and value per trade group, product brand and year."""
-    return star.groupBy("trade_group", "product_brand", "year").agg(
-        _rows().alias("sales_rows"), _total().alias("amount")
-    )
+    return sales.by("trade_group", "product_brand", "year")
 
 
 def volume_by_year_period(refined: DataFrame) -> DataFrame:
     """Sales count and value per supplied year and period, as the sender states them."""
-    return refined.groupBy("sale_year", "sale_period").agg(
-        _rows().alias("sales_rows"), _total().alias("amount")
-    )
+    return refined.groupBy("sale_year", "sale_period").agg(F.count("*").alias("sales_rows"), _total().alias("amount"))
 
 
-def volume_rollup_group_type(star: DataFrame) -> DataFrame:
+def volume_rollup_group_type(sales: SalesTotals) -> DataFrame:
     """Value per (group, type), per group, and in total, told apart by ``level``."""
-    r = star.rollup("trade_group", "trade_type").agg(
-        _rows().alias("sales_rows"), _total().alias("amount"), F.grouping_id().alias("_g")
+    r = sales.by("trade_group", "trade_type").rollup("trade_group", "trade_type").agg(
+        F.sum("sales_rows").alias("sales_rows"), _total().alias("amount"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 0, "pair").when(F.col("_g") == 1, "group").otherwise("total")
     return r.select(level.alias("level"), "trade_group", "trade_type", "sales_rows", "amount")
 
 
-def brand_year_pivot(star: DataFrame, years: Sequence[int] = (2019, 2020, 2021)) -> DataFrame:
+def brand_year_pivot(sales: SalesTotals, years: Sequence[int] = (2019, 2020, 2021)) -> DataFrame:
     """One row per product brand with its sales value in each given year as a column."""
-    p = (
-        star.where(F.col("product_brand").isNotNull())
-        .groupBy("product_brand")
-        .pivot("year", list(years))
-        .agg(_total())
-    )
+    per = sales.by("product_brand", "year").where("product_brand is not null")
+    p = per.groupBy("product_brand").pivot("year", list(years)).agg(_total())
     return p.select("product_brand", *[F.col(str(y)).alias(f"amount_{y}") for y in years])
 
 
-def monthly_volume_by_channel(star: DataFrame) -> DataFrame:
+def monthly_volume_by_channel(sales: SalesTotals) -> DataFrame:
     """Sales count and value per trade channel and calendar month."""
-    return star.groupBy("channel", F.trunc("sale_date", "month").alias("month_start")).agg(
-        _rows().alias("sales_rows"), _total().alias("amount")
-    )
+    return sales.by("channel", "month_start")
 
 
-def channel_share_within_group(star: DataFrame) -> DataFrame:
+def channel_share_within_group(sales: SalesTotals) -> DataFrame:
     """Each channel's share of its trade group's sales value."""
-    per = star.where(F.col("trade_group").isNotNull()).groupBy("trade_group", "channel").agg(
-        _total().alias("amount")
-    )
+    per = sales.by("trade_group", "channel").where("trade_group is not null")
     group_sum = F.sum("amount").over(Window.partitionBy("trade_group"))
     share = F.when(group_sum != 0, F.col("amount").cast("double") / group_sum.cast("double"))
     return per.select("trade_group", "channel", "amount", share.alias("share"))
 
 
-def package_mix_by_channel(star: DataFrame) -> DataFrame:
+def package_mix_by_channel(sales: SalesTotals) -> DataFrame:
     """Share of each package category in each channel's number of sales."""
-    per = star.groupBy("channel", "package_category").agg(_rows().alias("sales_rows"))
     total = F.sum("sales_rows").over(Window.partitionBy("channel"))
-    return per.select(
+    return sales.by("channel", "package_category").select(
         "channel", "package_category", "sales_rows",
         (F.col("sales_rows") / total).cast("double").alias("row_share"),
     )
 
 
-def top_brands_per_channel(star: DataFrame, k: int = 3) -> DataFrame:
+def top_brands_per_channel(sales: SalesTotals, k: int = 3) -> DataFrame:
     """The ``k`` brands with the largest sales value in each channel, ranks never shared."""
-    per = (
-        star.where(F.col("channel").isNotNull() & F.col("product_brand").isNotNull())
-        .groupBy("channel", "product_brand")
-        .agg(_total().alias("amount"))
-        .where(F.col("amount").isNotNull())
-    )
+    per = sales.by("channel", "product_brand").dropna()
     w = Window.partitionBy("channel").orderBy(F.col("amount").desc(), F.col("product_brand").asc())
     return (
         per.withColumn("rank", F.row_number().over(w))
@@ -100,42 +84,32 @@ def top_brands_per_channel(star: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def yoy_growth_by_brand(star: DataFrame) -> DataFrame:
+def yoy_growth_by_brand(sales: SalesTotals) -> DataFrame:
     """Each brand's value per year, the year before, and the growth between them."""
-    per = star.where(F.col("product_brand").isNotNull()).groupBy("product_brand", "year").agg(
-        _total().alias("amount")
-    )
-    prev = per.select(
-        "product_brand",
-        (F.col("year") + 1).alias("year"),
-        F.col("amount").alias("prev_amount"),
-    )
-    j = per.join(prev, ["product_brand", "year"], "left")
+    year_before = Window.partitionBy("product_brand").orderBy("year").rangeBetween(-1, -1)
+    per = sales.by("product_brand", "year").where("product_brand is not null").withColumn(
+        "prev_amount", F.first("amount").over(year_before))
     growth = F.when(
         F.col("prev_amount") != 0,
         F.col("amount").cast("double") / F.col("prev_amount").cast("double") - 1.0,
     )
-    return j.select("product_brand", "year", "amount", "prev_amount", growth.alias("growth"))
+    return per.select("product_brand", "year", "amount", "prev_amount", growth.alias("growth"))
 
 
-def daily_volume_moving_average(star: DataFrame, dates: DataFrame, days: int = 7) -> DataFrame:
-    """Daily value over every day of the date dimension, with a trailing ``days``-day mean.
+def daily_volume_moving_average(sales: SalesTotals, days: int = 7) -> DataFrame:
+    """Daily value over every calendar day from the first to the last sale, with a trailing ``days``-day mean.
 
-    The window runs over the date dimension, one row per calendar day.
+    The window runs over one row per calendar day.
     """
-    daily = star.groupBy("sale_date").agg(_total().alias("_amt"))
-    d = dates.select("sale_date").join(daily, "sale_date", "left").withColumn(
-        "amount", F.coalesce(F.col("_amt"), F.lit(0).cast(TOTAL_TYPE))
-    )
+    daily = materialize(sales.by("sale_date"))
+    every_day = dim_date(daily).select("sale_date").join(daily, "sale_date", "left").withColumn("amount", _or_zero("amount"))
     w = Window.orderBy("sale_date").rowsBetween(-(days - 1), 0)
-    return d.select("sale_date", "amount", F.avg(F.col("amount").cast("double")).over(w).alias("avg_7d"))
+    return every_day.select("sale_date", "amount", F.avg(F.col("amount").cast("double")).over(w).alias("avg_7d"))
 
 
-def running_total_by_year(star: DataFrame) -> DataFrame:
+def running_total_by_year(sales: SalesTotals) -> DataFrame:
     """Each sales day's value and the year's cumulative value through that day."""
-    daily = star.groupBy("sale_date").agg(
-        F.coalesce(_total(), F.lit(0).cast(TOTAL_TYPE)).alias("amount")
-    )
+    daily = sales.by("sale_date").withColumn("amount", _or_zero("amount"))
     w = (
         Window.partitionBy(F.year("sale_date"))
         .orderBy("sale_date")
@@ -144,23 +118,19 @@ def running_total_by_year(star: DataFrame) -> DataFrame:
     return daily.select("sale_date", "amount", F.sum("amount").over(w).cast(TOTAL_TYPE).alias("running_amount"))
 
 
-def org_unit_ranking(star: DataFrame) -> DataFrame:
+def org_unit_ranking(sales: SalesTotals) -> DataFrame:
     """Organisation units ranked by value within each year; ties share a rank, no gaps."""
-    per = star.where(F.col("org_unit").isNotNull()).groupBy("year", "org_unit").agg(
-        F.coalesce(_total(), F.lit(0).cast(TOTAL_TYPE)).alias("amount")
-    )
+    per = sales.by("year", "org_unit").where("org_unit is not null").withColumn("amount", _or_zero("amount"))
     w = Window.partitionBy("year").orderBy(F.col("amount").desc())
     return per.select("year", "org_unit", "amount", F.dense_rank().over(w).cast("int").alias("rank"))
 
 
-def returns_share_by_channel(star: DataFrame) -> DataFrame:
+def returns_share_by_channel(sales: SalesTotals) -> DataFrame:
     """Per channel: valued sales, returns (negative value), their value and share."""
-    v = star.where(F.col("amount").isNotNull())
-    neg = F.col("amount") < 0
-    per = v.groupBy("channel").agg(
-        _rows().alias("valued_rows"),
-        F.count(F.when(neg, 1)).alias("return_rows"),
-        F.coalesce(F.sum(F.when(neg, F.col("amount"))), F.lit(0)).cast(TOTAL_TYPE).alias("return_amount"),
+    per = sales.by("channel", "is_return").where("is_return is not null").groupBy("channel").agg(
+        F.sum("sales_rows").alias("valued_rows"),
+        F.sum(F.when(F.col("is_return"), F.col("sales_rows")).otherwise(0)).alias("return_rows"),
+        _or_zero(F.sum(F.when(F.col("is_return"), F.col("amount")))).alias("return_amount"),
     )
     return per.withColumn("return_share", (F.col("return_rows") / F.col("valued_rows")).cast("double"))
 

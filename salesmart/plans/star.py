@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.keys import ordered_ids, string_prefix_bucket
 from salesmart.operators.relational import broadcast_if_small, materialize
 from salesmart.plans.landing import clean_channels
+from salesmart.schemas import TOTAL_TYPE
 
 PACKAGE_KEY = ("package_code", "package_category", "package_name")
 
@@ -264,6 +265,44 @@ class Star:
         }
 
 
+class SalesTotals:
+    """Sales rows and value per combination of star columns, without building the star.
+
+    Sales are grouped by their own columns first. Only the groups then meet the
+    dimensions, and only those that are asked for, so the sales are read once
+    and never shuffled row by row.
+    """
+
+    CHANNEL_PARTS = ("channel", "trade_group", "trade_type")
+    DERIVED = {"year": "year(sale_date)", "month_start": "trunc(sale_date, 'month')", "is_return": "amount < 0"}
+
+    def __init__(self, sales: DataFrame, files: DataFrame, channel_rows: DataFrame):
+        self.sales, self.files, self.channel_rows = sales, files, channel_rows
+
+    def with_channels(self, rows: DataFrame) -> DataFrame:
+        """Rows with the attributes of their channel; all NULL, the channel too, if it is not listed."""
+        sold = rows.withColumnRenamed("channel", "_sold")
+        members = channel_members(self.files, self.channel_rows)
+        return sold.join(members, sold["_sold"] == members["channel"], "left").drop("_sold")
+
+    def by(self, *columns: str) -> DataFrame:
+        """(*columns, sales_rows, amount): one row per distinct combination, NULLs equal."""
+        of_channel = any(c in self.CHANNEL_PARTS for c in columns)
+        of_product = "product_brand" in columns
+        own = [c for c in columns if c != "product_brand" and c not in self.CHANNEL_PARTS]
+        own += ["channel"] * of_channel + ["flavor_code", "brand"] * of_product
+        groups = self.sales.groupBy(*[F.expr(self.DERIVED.get(c, c)).alias(c) for c in own]).agg(
+            F.count("*").alias("n"), F.sum("amount").alias("amount"))
+        if of_product:
+            groups = materialize(groups)
+            brands = dim_product_from_summary(groups).withColumnRenamed("brand", "product_brand")
+            groups = groups.join(brands, "flavor_code", "left")
+        if of_channel:
+            groups = self.with_channels(groups)
+        return groups.groupBy(*columns).agg(
+            F.sum("n").alias("sales_rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
+
+
 def build_star_schema(spark, refined: DataFrame, files: DataFrame, channel_rows: DataFrame,
                       root: str) -> DataFrame:
     """Write silver, the four dimensions and the fact under ``root``; check keys; name views.
@@ -272,7 +311,6 @@ def build_star_schema(spark, refined: DataFrame, files: DataFrame, channel_rows:
     amount total. Key-check reports are written beside the tables.
     """
     from salesmart.plans import quality
-    from salesmart.schemas import TOTAL_TYPE
     from salesmart.sources import layers
 
     def path(name: str) -> str:

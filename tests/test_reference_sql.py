@@ -56,6 +56,7 @@ ODD_JOBS = [
     "enrich_sales", "dim_channel", "dim_product", "dim_package", "channel_snapshot_diff", "column_profile",
     "duplicate_sales_report", "check_primary_key", "unmatched_channel_report", "upsert_channel_dimension",
     "cast_loss_report", "volume_by_group_brand_year", "check_foreign_key", "refine_channels",
+    "yoy_growth_by_brand", "returns_share_by_channel", "package_mix_by_channel", "top_brands_per_channel",
 ]
 
 
