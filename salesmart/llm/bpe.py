@@ -33,8 +33,8 @@ RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # A run never continues over this spot, so a text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 SLICE_CHARS = 1 << 16
-CACHED_RUNS = 300_000
-KEPT_RUNS = 60_000
+CACHED_RUNS = 150_000
+KEPT_RUNS = 40_000
 CACHED_BYTES = 64
 NO_MERGE = 1 << 62
 
