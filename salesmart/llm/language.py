@@ -100,13 +100,15 @@ def learn_languages(
         return pa.array((None if v is None else v.tobytes() for v in vectors), pa.binary())
 
     def prototype(group: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(v.as_py(), np.float32) for v in group.column("vector")], axis=0, dtype=np.float64)
+        vectors = [np.frombuffer(v, np.float32) for v in group.column("vector").drop_null().to_pylist()]
+        total = np.sum(vectors, axis=0, dtype=np.float64) if vectors else np.zeros(0)
         return pa.table({"lang": group.column("lang")[:1], "vector": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
-    chosen = rows.join(_sample(rows.select("id", "lang"), sample_per_language), ["id", "lang"], "left_semi")
-    vectors = chosen.select("lang", bundled("text").alias("vector")).where("vector is not null")
+    # At most sample_per_language ids for each language: small enough to send to every task.
+    sample = F.broadcast(_sample(rows.select("id", "lang"), sample_per_language))
+    vectors = rows.join(sample, ["id", "lang"], "left_semi").select("lang", bundled("text").alias("vector"))
     found = vectors.groupBy("lang").applyInArrow(prototype, "lang string, vector array<double>").collect()
-    return {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in sorted(found)}
+    return {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in sorted(found) if r.vector}
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
