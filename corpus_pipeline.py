@@ -13,16 +13,24 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import bpe
 from salesmart.llm.contamination import remove_contaminated
-from salesmart.llm.language import UNDETERMINED, learn_languages, nearest_language
+from salesmart.llm.language import UNDETERMINED, learn_languages_and_bounds, nearest_language
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.secrets import learn_secrets, mask_secrets
 from salesmart.session import scratch_dir
 
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without a letter."""
-    found = nearest_language("text", learn_languages(docs))
-    return docs.where(found["lang"] != UNDETERMINED)
+    """Drop documents in no language: those without a letter, and unlabelled ones far from all languages.
+
+    The labelled documents show which languages there are and how near a text in
+    one of them is. Without any, every document that has a letter stays.
+    """
+    has_letter = F.col("text").rlike(r"\p{L}")
+    prototypes, least_scores = learn_languages_and_bounds(docs)
+    if not prototypes:
+        return docs.where(has_letter)
+    found = nearest_language("text", prototypes, least_scores)
+    return docs.where(has_letter & (F.col("lang").isNotNull() | (found["lang"] != UNDETERMINED)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,6 +82,11 @@ def _bundler() -> Bundler:
     return Bundler()
 
 
+def _size(text: str) -> int:
+    """Size class of a text: the bit length of its number of letters."""
+    return int(np.count_nonzero(_symbols()[np.frombuffer(text.encode("utf-32-le"), np.uint32)])).bit_length()
+
+
 def learn_languages(
     labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
@@ -91,6 +96,14 @@ def learn_languages(
     Learns from at most ``sample_per_language`` texts of each language, those
     whose ids have the smallest hashes. Rows with a NULL language are ignored.
     """
+    return learn_languages_and_bounds(labelled, id, text, lang, sample_per_language)[0]
+
+
+def learn_languages_and_bounds(
+    labelled: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Prototypes as ``learn_languages`` gives them, and the least score of a text in a language by size class."""
     rows = labelled.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     sample = rows.where("lang is not null").select("id", "lang") \
@@ -99,19 +112,44 @@ def learn_languages(
     def prototype(group: pa.Table) -> pa.Table:
         vectors = [v for t in group.column("text") if (v := _bundler().bundle(t.as_py())) is not None]
         total = np.sum(vectors, axis=0, dtype=np.float64) if vectors else np.zeros(0)
-        return pa.table({"lang": group.column("lang")[:1], "vector": pa.array([total.tolist()], pa.list_(pa.float64()))})
+        # Each text is compared with the others only, as a text that was not learned from would be.
+        rest = [total - v for v in vectors] if len(vectors) > 1 else []
+        scores = [float(v @ r / max(np.linalg.norm(r), 1e-30)) for v, r in zip(vectors, rest)]
+        sizes = [size for t in group.column("text") if (size := _size(t.as_py() or ""))][: len(scores)]
+        return pa.table({
+            "lang": group.column("lang")[:1], "vector": pa.array([total.tolist()], pa.list_(pa.float64())),
+            "sizes": pa.array([sizes], pa.list_(pa.int32())), "scores": pa.array([scores], pa.list_(pa.float64()))})
 
     chosen = rows.select("id", "text").join(sample.select("id", "lang"), "id")
-    found = chosen.groupBy("lang").applyInArrow(prototype, "lang string, vector array<double>").collect()
-    return {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in sorted(found) if r.vector}
+    schema = "lang string, vector array<double>, sizes array<int>, scores array<double>"
+    found = sorted(chosen.groupBy("lang").applyInArrow(prototype, schema).collect())
+    prototypes = {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in found if r.vector}
+    sizes, scores = (np.array([x for r in found for x in r[k]]) for k in ("sizes", "scores"))
+    return prototypes, _least_scores(sizes, scores)
+
+
+def _least_scores(sizes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The lowest score of texts of at least each size class, less a margin that shrinks with their number.
+
+    Classes below that of the smallest text have no bound, since scores fall with the size.
+    """
+    least = np.zeros(64)
+    for size in range(int(sizes.min(initial=64)), 64):
+        as_long = scores[sizes >= size]
+        least[size] = as_long.min() * (1 - len(as_long) ** -0.5) if len(as_long) else least[size - 1]
+    return np.maximum.accumulate(np.maximum(least, 0))
 
 
-def nearest_language(text: Column | str, prototypes: dict[str, np.ndarray]) -> Column:
+def nearest_language(
+    text: Column | str, prototypes: dict[str, np.ndarray], least_scores: np.ndarray | None = None
+) -> Column:
     """The nearest language of a text column: a struct of ``lang`` and ``score``.
 
     ``score`` is the cosine with the prototype, 0 if it is negative. Texts that
     are NULL or have no letter, and all texts if no language was learned, get
-    ``und`` and 0. Of equally near languages, the first by name counts.
+    ``und`` and 0. Of equally near languages, the first by name counts. With
+    ``least_scores``, texts that score less than those of their size must get
+    ``und`` and their score.
     """
     names = list(prototypes)
     known = np.array([prototypes[n] for n in names], np.float32).reshape(-1, DIMENSIONS)
@@ -126,7 +164,9 @@ def nearest_language(text: Column | str, prototypes: dict[str, np.ndarray]) -> C
             else:
                 cosines = known @ vector
                 best = int(cosines.argmax())
-                found.append((names[best], float(np.clip(cosines[best], 0, 1))))
+                score = float(np.clip(cosines[best], 0, 1))
+                told = least_scores is None or score >= least_scores[_size(value.as_py())]
+                found.append((names[best] if told else UNDETERMINED, score))
         languages, scores = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 

@@ -1,5 +1,9 @@
-# The password in this file is made up for the tests.
+# The password and the garbled texts in this file are made up for the tests.
+import base64
 import os
+import random
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salesmart.llm import bpe
@@ -27,3 +31,17 @@ def test_stages_keep_the_columns_and_take_no_documents(spark, data_root):
         assert stage(spark, docs, f"{data_root}/sf0.001").columns == docs.columns
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_root}/sf0.001").collect() == []
+
+
+def test_texts_stay_without_any_label_and_garbled_ones_go_with_labels(spark, workdir):
+    rng = random.Random(4)
+    words = "the weather in this town is fine and she goes home again after a long day with other people who write letters".split()
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    garbled = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz   ") for _ in range(600)), base64.b64encode(rng.randbytes(600)).decode()]
+    rows = [(k, prose(60 + k), "en") for k in range(30)] + [(40, prose(80), None), (41, "12 !", None), (42, "34 !", "en"), (43, None, None)]
+    rows += [(50 + k, text, None) for k, text in enumerate(garbled)] + [(60, garbled[0], "en")]
+    docs = spark.createDataFrame([(k, t, lang, "made up", len(t or "")) for k, t, lang in rows], SCHEMA)
+    kept = lambda frame: {r.doc_id for r in corpus_pipeline.keep_texts_in_a_language(spark, frame, workdir).collect()}
+    assert kept(docs.where("doc_id < 60")) == {*range(30), 40}
+    assert 60 in kept(docs)
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(30), 40, 50, 51, 60}
