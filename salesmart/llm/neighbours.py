@@ -7,7 +7,9 @@ nodes in different directions. A graph is one row of flat arrays. Every query
 walks down the layers of every shard, and the shards' best answers are merged.
 
 Largest inner product is turned into nearest direction by an extra component
-that gives all vectors of a shard the same length.
+that gives all vectors of a shard the same length. Vectors of uneven length are
+harder to find that way, so every graph is tried on some of its own vectors when
+it is built, and remembers how wide a search has to be to find their neighbours.
 """
 
 from __future__ import annotations
@@ -25,10 +27,12 @@ from salesmart.session import scratch_dir
 SHARD_NODES = 8192
 LINKS = 16  # of a node on each layer when it is built; links back may double them
 LAYER_SHARE = 16  # a layer holds one in so many nodes of the layer below
-BEAM = 96
+BEAM = 96  # the narrowest search
+TRIED_QUERIES = 128
+TRIED_RECALL = 0.97
 QUERY_BLOCK = 256
 QUERIES_PER_TASK = 50_000
-GRAPH = "dims int, shard long, ids binary, vectors binary, layer_sizes array<int>, links binary"
+GRAPH = "dims int, shard long, ids binary, vectors binary, layer_sizes array<int>, links binary, beam int"
 
 
 @dataclass
@@ -38,6 +42,7 @@ class Graph:
     ids: np.ndarray
     vectors: np.ndarray
     layers: list[np.ndarray]  # neighbours of each node, -1 where there are fewer
+    beam: int = BEAM
 
     @staticmethod
     def build(ids: np.ndarray, vectors: np.ndarray) -> Graph:
@@ -48,10 +53,20 @@ class Graph:
             sizes.insert(0, sizes[0] // LAYER_SHARE)
         return Graph(ids, vectors, [_linked(points[:n]) for n in sizes])
 
-    def search(self, queries: np.ndarray, k: int, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
+    def fit_beam(self, k: int) -> None:
+        """Widen the beam until a search finds TRIED_RECALL of the ``k`` best nodes for some of the vectors."""
+        tried = self.vectors[np.random.default_rng(6).permutation(len(self.ids))[:TRIED_QUERIES]]
+        k = min(k, len(self.ids))
+        score = tried @ self.vectors.T
+        least = np.partition(score, -k, axis=1)[:, -k]
+        least -= 1e-9 * np.abs(least)  # sums in another order may differ in the last digits
+        while self.beam < len(self.ids) and (self.search(tried, k)[1] >= least[:, None]).mean() < TRIED_RECALL:
+            self.beam *= 2
+
+    def search(self, queries: np.ndarray, k: int, beam: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Nodes of the largest inner products with each query, and these; -1 if there are fewer than ``k``.
 
-        A wider beam finds more and takes longer; vectors of very uneven length need one.
+        A wider beam than the graph's own finds more and takes longer.
         """
         points = _directions(self.vectors)
         sought = np.zeros((len(queries), points.shape[1]), np.float32)
@@ -59,7 +74,7 @@ class Graph:
         top = len(self.layers[0])
         entry = np.broadcast_to(np.arange(top), (len(queries), top))
         for layer in self.layers:
-            entry = _walk(points, layer, sought, entry, max(beam, 2 * k))
+            entry = _walk(points, layer, sought, entry, max(beam or self.beam, 2 * k))
         score = np.einsum("qkd,qd->qk", self.vectors[entry], queries)
         score[entry < 0] = -np.inf
         best = np.lexsort((self.ids[entry], -score), axis=1)[:, :k]
@@ -141,19 +156,20 @@ def is_searchable(vector: str) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def build_graphs(nodes: DataFrame, shard_nodes: int = SHARD_NODES) -> DataFrame:
-    """One row of flat arrays for each shard of nodes (node, dims, vector)."""
+def build_graphs(nodes: DataFrame, k: int, shard_nodes: int = SHARD_NODES) -> DataFrame:
+    """One row of flat arrays for each shard of nodes (node, dims, vector), to search for ``k`` nodes each."""
     shards = nodes.groupBy("dims").agg(F.ceil(F.count("*") / shard_nodes).alias("shards"))
 
     def build(group: pa.Table) -> pa.Table:
         dims = group.column("dims")[0].as_py()
         vectors = group.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, dims)
         graph = Graph.build(group.column("node").to_numpy(), vectors)
+        graph.fit_beam(k)
         return pa.table({
             "dims": group.column("dims")[:1], "shard": group.column("shard")[:1],
             "ids": [graph.ids.tobytes()], "vectors": [graph.vectors.tobytes()],
             "layer_sizes": pa.array([[len(x) for x in graph.layers]], pa.list_(pa.int32())),
-            "links": [b"".join(x.tobytes() for x in graph.layers)]})
+            "links": [b"".join(x.tobytes() for x in graph.layers)], "beam": pa.array([graph.beam], pa.int32())})
 
     dealt = nodes.join(shards, "dims").select(
         "dims", F.pmod(F.xxhash64("node"), "shards").alias("shard"), "node", "vector")
@@ -171,7 +187,7 @@ def search_graphs(graphs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     asked = queries.join(graphs.select("dims", "shard"), "dims").select("dims", "shard", block, "query", "vector")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block")
     dealt = graphs.select("*", every).unionByName(asked, allowMissingColumns=True)
-    dealt = dealt.select("ids", "vectors", "layer_sizes", "links", "query", "vector", "dims", "shard", "block")
+    dealt = dealt.select("ids", "vectors", "layer_sizes", "links", "beam", "query", "vector", "dims", "shard", "block")
     keys = ["dims", "shard", "block"]
     # The graph comes first, since it has no query.
     streams = dealt.repartition(*keys).sortWithinPartitions(*keys, F.col("query").asc_nulls_first())
@@ -182,7 +198,7 @@ def search_graphs(graphs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             starts = [*np.flatnonzero(batch.column("query").is_null().to_numpy(zero_copy_only=False)), len(batch)]
             for at, end in zip([-1, *starts[:-1]], starts):
                 if at >= 0:
-                    graph = _read_graph(*(batch.column(c)[int(at)].as_py() for c in ("dims", "ids", "vectors", "layer_sizes", "links")))
+                    graph = _read_graph(*(batch.column(c)[int(at)].as_py() for c in ("dims", "ids", "vectors", "layer_sizes", "links", "beam")))
                 for start in range(at + 1, end, QUERY_BLOCK):
                     rows = batch.slice(start, min(QUERY_BLOCK, end - start))
                     vectors = rows.column("vector").flatten().to_numpy().reshape(len(rows), -1)
@@ -195,10 +211,10 @@ def search_graphs(graphs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return streams.mapInArrow(search, "query long, node long, score double")
 
 
-def _read_graph(dims: int, ids: bytes, vectors: bytes, layer_sizes: list[int], links: bytes) -> Graph:
+def _read_graph(dims: int, ids: bytes, vectors: bytes, layer_sizes: list[int], links: bytes, beam: int) -> Graph:
     flat = np.frombuffer(links, np.int32).reshape(-1, 2 * LINKS)
     layers = np.split(flat, np.cumsum(layer_sizes)[:-1])
-    return Graph(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, dims), layers)
+    return Graph(np.frombuffer(ids, np.int64), np.frombuffer(vectors).reshape(-1, dims), layers, beam)
 
 
 def nearest_neighbours(
@@ -223,7 +239,7 @@ def nearest_neighbours(
         F.element_at("members", 1).alias("node"), F.size("vector").alias("dims"), "vector", "members"
     ).write.parquet(f"{folder}/nodes")
     nodes = vectors.sparkSession.read.parquet(f"{folder}/nodes")
-    build_graphs(nodes).write.parquet(f"{folder}/graphs")
+    build_graphs(nodes, k + 1).write.parquet(f"{folder}/graphs")
     graphs = vectors.sparkSession.read.parquet(f"{folder}/graphs")
 
     rows.where("asks").select("id", "vector").join(nodes, "vector").select(

@@ -41,6 +41,18 @@ def test_one_graph_finds_large_inner_products_of_uneven_lengths():
     assert score == pytest.approx(np.einsum("qkd,qd->qk", graph.vectors[node], queries))
 
 
+def test_recall_for_vectors_of_uneven_lengths(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 24)) * rng.uniform(0.2, 3, (6000, 1))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(got) == 300
+    hits = [len(found & {i for i, _ in exact(list(enumerate(vectors)), query)}) for query, found in list(got.items())[:100]]
+    assert np.mean(hits) > 0.9 * 20
+
+
 def test_odd_vectors_and_copies(spark):
     rows = [(k, [1.0, 0.0]) for k in range(50)] + [
         (60, [2.0, 1.0]), (61, [0.0, 0.0]), (62, None), (63, [float("nan"), 1.0]), (64, [None, 1.0]), (65, [1.0]),
