@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import bpe
 from salesmart.llm.contamination import remove_contaminated
 from salesmart.llm.language import UNDETERMINED, learn_languages_and_bounds, nearest_language
-from salesmart.llm.near_duplicates import near_duplicates
+from salesmart.llm.near_duplicates import drop_near_copies
 from salesmart.llm.secrets import learn_secrets, mask_secrets
 from salesmart.session import scratch_dir
 
@@ -35,7 +35,7 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return drop_near_copies(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

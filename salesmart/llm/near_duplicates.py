@@ -37,6 +37,7 @@ BLOCK = 256
 # How far an estimate may lie below the threshold: over five standard deviations.
 ESTIMATE_MARGIN = 0.15
 BROADCAST_IDS = 2_000_000  # 8 bytes each
+ROW = "_row"
 
 
 def _probe_order() -> np.ndarray:
@@ -80,30 +81,55 @@ def near_duplicates(
 
     Returns one row per document: ``id``, ``n_shingles`` (distinct shingles),
     ``component_id`` (the smallest id that links lead to) and ``kept`` (true for
-    that document alone). ``documents`` needs unique integer ids; other columns
+    one document with that id alone). Ids are integers; they may be NULL, which
+    only counts as smallest if a group has no other, or repeated. Other columns
     are ignored. A text with fewer words than a shingle is one shingle. Texts
     that are NULL, empty or without words have none and are linked with nothing.
     Equal shingle sets count once, however many documents have them.
     """
-    spark = documents.sparkSession
+    rows = _numbered(documents.select(F.col(id).alias("id"), F.col(text).alias("text")))
+    found = _groups(rows, "id", "text", shingle_words, percent)
+    return found.select(F.col("id").alias(id), "n_shingles", "component_id", "kept")
+
+
+def drop_near_copies(
+    documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 75
+) -> DataFrame:
+    """The documents without those that ``near_duplicates`` does not keep, whatever their ids."""
+    rows = _numbered(documents)
+    kept = _groups(rows, id, text, shingle_words, percent).where("kept").select(F.col("doc").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(documents.columns)
+
+
+def _numbered(documents: DataFrame) -> DataFrame:
+    """The documents with a number of their own, stored so that it stays the same."""
+    path = f"{scratch_dir(documents.sparkSession, 'numbered')}/documents"
+    documents.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
+def _groups(rows: DataFrame, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+    """(doc, id, n_shingles, component_id, kept) of numbered documents; ``doc`` is their number."""
+    spark = rows.sparkSession
     folder = scratch_dir(spark, "near-duplicates")
-    texts = documents.select(F.col(id).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
+    texts = rows.select(F.col(ROW).alias("doc"), F.col(text).cast("binary").alias("text"))
+    with_ids = rows.select(F.col(ROW).alias("doc"), F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for value in batch.column(1):
+            for value in batch.column(2):
                 found = shingles(value.as_py() or b"", shingle_words)
                 rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), registers(found).tobytes())
                             if len(found) else (0, None, None))
             size, content, own = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(content, pa.binary()), pa.array(own, pa.binary())],
-                ["doc", "size", "content", "registers"])
+                [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(content, pa.binary()), pa.array(own, pa.binary())],
+                ["doc", "id", "size", "content", "registers"])
 
-    texts.mapInArrow(sketch, "doc long, size long, content binary, registers binary").write.parquet(f"{folder}/sketches")
+    with_ids.mapInArrow(sketch, "doc long, id long, size long, content binary, registers binary").write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    first = F.min(F.struct("doc", "size", "registers")).alias("first")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "doc", "size", "registers")).alias("first")
     sketches.where("size > 0").groupBy("content").agg(first).select("content", "first.*") \
         .write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
@@ -122,13 +148,17 @@ def near_duplicates(
         .unionByName(_links_of_large_bins(large, texts, shingle_words, percent))
 
     groups = connected_components(links)
+    own = distinct.select(F.col("doc").alias("node"), F.struct("no_id", "id", "doc").alias("own"))
+    least = groups.join(own, "node").groupBy("component").agg(F.min("own").alias("least"))
+    groups = groups.join(least, "component").select("node", "least")
     of_content = distinct.join(groups, distinct["doc"] == groups["node"], "left").select(
-        "content", F.coalesce("component", "doc").alias("component"))
+        "content", F.coalesce("least", F.struct("no_id", "id", "doc")).alias("least"))
     return sketches.join(of_content, "content", "left").select(
-        F.col("doc").alias(id),
+        "doc",
+        "id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "doc").alias("component_id"),
-        F.coalesce(F.col("component") == F.col("doc"), F.lit(True)).alias("kept"),
+        F.when(F.col("least").isNull(), F.col("id")).otherwise(F.col("least.id")).alias("component_id"),
+        F.coalesce(F.col("least.doc") == F.col("doc"), F.lit(True)).alias("kept"),
     )
 
 

@@ -4,7 +4,13 @@ import numpy as np
 
 from salesmart.llm import jobs
 from salesmart.llm.components import connected_components
-from salesmart.llm.near_duplicates import estimated_similarity, near_duplicates, registers, spanning_links
+from salesmart.llm.near_duplicates import (
+    drop_near_copies,
+    estimated_similarity,
+    near_duplicates,
+    registers,
+    spanning_links,
+)
 
 
 def expected_groups(texts):
@@ -54,6 +60,19 @@ def test_made_up_groups_equal_the_comparison_of_all_pairs(spark):
     check(near_duplicates(frame.selectExpr("*", "1 as size", "2 as content", "3 as component")), texts)
 
 
+def test_null_and_repeated_ids(spark):
+    near = " ".join(f"word{k}" for k in range(60))
+    rows = [(None, "one two three"), (5, "one two three"), (4, "one two three"), (4, "one two three"), (None, near), (9, near + " end"),
+            (None, "only without an id"), (None, "only without an id"), (None, "alone here"), (7, "alone there")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.component_id, r.kept) for r in near_duplicates(frame).collect()]
+    assert sorted(got, key=str) == sorted([
+        (None, 4, False), (5, 4, False), (4, 4, True), (4, 4, False), (None, 9, False), (9, 9, True),
+        (None, None, True), (None, None, False), (None, None, True), (7, 7, True)], key=str)
+    kept = sorted(r.text for r in drop_near_copies(frame).collect())
+    assert kept == sorted(["one two three", near + " end", "only without an id", "alone here", "alone there"])
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
