@@ -30,7 +30,7 @@ LEAST_ASSIGNED = 6
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 BEGIN, INSIDE, OUTSIDE = range(3)
-FEATURE_BITS = 16
+FEATURE_BITS = 16  # samples carry features as 16-bit numbers
 FEATURES = 1 << FEATURE_BITS
 MIXERS = np.random.default_rng(3).integers(1 << 62, 1 << 63, 12, np.uint64) * np.uint64(2) + np.uint64(1)
 WINDOW = 64
@@ -244,7 +244,7 @@ def learn_secrets(
         for batch in batches:
             for at in range(0, len(batch), 256):
                 found = [x for t in batch.column("text")[at : at + 256] for x in _examples(t.as_py() or "")]
-                used, tags = ([f.tobytes() for f, _ in found], [t.tobytes() for _, t in found])
+                used, tags = ([f.astype(np.uint16).tobytes() for f, _ in found], [t.tobytes() for _, t in found])
                 plain = [bool((t == OUTSIDE).all()) for _, t in found]
                 yield pa.record_batch([pa.array(plain, pa.bool_()), pa.array(used, pa.binary()), pa.array(tags, pa.binary())],
                                       ["plain", "used", "tags"])
@@ -252,7 +252,7 @@ def learn_secrets(
     found = rows.join(F.broadcast(chosen), "id").select("text").mapInArrow(
         examples, "plain boolean, used binary, tags binary").orderBy("plain", F.xxhash64("used"), "used").limit(sample_windows)
     return SecretTagger.train([
-        (np.frombuffer(r.used, np.int32).reshape(-1, 8), np.frombuffer(r.tags, np.int8).astype(int)) for r in found.collect()])
+        (np.frombuffer(r.used, np.uint16).reshape(-1, 8), np.frombuffer(r.tags, np.int8).astype(int)) for r in found.collect()])
 
 
 def _examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
