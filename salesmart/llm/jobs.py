@@ -5,6 +5,7 @@ Every job takes a session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,10 @@ from salesmart.llm.language import identify_language, learn_languages
 from salesmart.llm.lattice import read_vocabulary, score_texts
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.neighbours import nearest_neighbours
+from salesmart.llm.quality import GOOD, learn_quality, quality_score
 from salesmart.llm.secrets import find_secrets, learn_secrets
+from salesmart.llm.turn_repair import repair_conversations
+from salesmart.llm.vector_codes import compress_vectors
 from salesmart.llm.warc import base32, id_of, read_warc, write_warc
 from salesmart.session import scratch_dir
 
@@ -135,3 +139,37 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "formatted_chars",
     )
     return joined.select("conv_id", "conversation").join(digests, "conversation").drop("conversation")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of three quarters of them."""
+    documents, held_out = _table(spark, folder, "documents"), _held_out("doc_id", 4)
+    ranking = learn_quality(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality_score("text", ranking).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def conversation_repairs(conversations: DataFrame) -> DataFrame:
+    """Faults of every conversation, and the edits, cost and digest of its cheapest repair."""
+    edits = repair_conversations(conversations)
+    faults = lambda kind: F.count_if(F.col("fault") == kind).alias(kind)
+    line = F.when(F.col("edit") != "D", F.concat("new_role", F.lit(":"), F.coalesce("text", F.lit(""))))
+    in_order = F.array_sort(F.collect_list(F.struct("step", "edit", line.alias("line"))))
+    found = edits.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.size(F.collect_set("turn"))).alias("gaps"),
+        *map(faults, ("blank", "duplicate", "truncated")), F.count_if(~F.col("follows")).alias("illegal"),
+        F.sum("cost").alias("cost"), in_order.alias("edits"))
+    return found.select(
+        "conv_id", F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"), "blank", "duplicate", "truncated", "illegal", "cost",
+        F.array_join("edits.edit", "").alias("audit"),
+        F.sha2(F.array_join("edits.line", "\n"), 256).alias("repaired_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a 16-byte code, with its error, that of its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
