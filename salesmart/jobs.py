@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from salesmart.operators import approx
 from salesmart.operators.relational import materialize
 from salesmart.plans import dimensions, history, landing, quality, reports, silver, star
+from salesmart.plans.stored_star import StoredStar
 from salesmart.plans.warehouse import Inputs, Warehouse, load_warehouse as _load_warehouse
 from salesmart.schemas import CHANNEL_COLUMNS, SALES_COLUMNS, SILVER_SALES_COLUMNS, TOTAL_TYPE
 from salesmart.functions import clean, to_amount
@@ -73,6 +74,11 @@ class Tables:
         current = landing.sales_deliveries(self.files, with_seq=False)
         return silver.type_sales(landing.landed_sales(landing.attach_deliveries(rows, current)))
 
+    def all_refined(self) -> DataFrame:
+        """Silver sales of both forms, with their ids."""
+        rows = landing.attach_deliveries(landing.delivered_rows(self.sales_rows, self.lines), landing.sales_deliveries(self.files))
+        return silver.type_sales(silver.with_row_ids(landing.landed_sales(rows))).select(*SILVER_SALES_COLUMNS)
+
     def star(self, with_ids: bool = True) -> star.Star:
         """The star over the current sales; without ids its ``sale_id`` is NULL."""
         return star.Star(self.refined() if with_ids else self.typed(), self.files, self.channel_rows)
@@ -91,7 +97,7 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[s
 # ----- landing and silver ----------------------------------------------------------
 def _fields_warehouse(spark: SparkSession, t: Tables, name: str) -> Warehouse:
     wh = Warehouse(spark, scratch_dir(spark, name))
-    wh.load(t.inputs(with_text=False))
+    wh.load(t.inputs(with_text=False, with_channels=False))
     return wh
 
 
@@ -291,24 +297,38 @@ def replace_partitions(spark: SparkSession, folder: str) -> DataFrame:
     return layers.read_layer(spark, path, schema).select("file_id", "file_name", *SALES_COLUMNS)
 
 
-def append_batches(spark: SparkSession, folder: str, per_append: int = 8) -> DataFrame:
-    """Append the landed rows of every delivery, in arrival order, to one day-partitioned dataset."""
-    t = Tables(spark, folder)
-    landed = _landed_all_deliveries(t)
+# Deliveries that one append takes; each is written by a task of its own.
+DELIVERIES_PER_APPEND = 10_000
+
+
+def _append_deliveries(spark: SparkSession, folder: str, per_append: int = DELIVERIES_PER_APPEND) -> str:
+    """Append the landed rows of every delivery to a day-partitioned dataset, one file per delivery and day."""
+    landed = _landed_all_deliveries(Tables(spark, folder))
     path = os.path.join(scratch_dir(spark, "append_batches"), "landing")
-    cols = ["file_id", *SALES_COLUMNS[1:], "sale_date"]
-    last = landed.agg(F.max("delivery_seq")).first()[0] or 0
-    lo = 0
-    while lo < last:
-        batch = landed.where((F.col("delivery_seq") > lo) & (F.col("delivery_seq") <= lo + per_append))
-        layers.append(batch.select(*cols), path, ["sale_date"])
-        lo += per_append
-    schema = T.StructType(
-        [T.StructField("file_id", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in SALES_COLUMNS[1:]]
-        + [T.StructField("sale_date", T.DateType())]
-    )
-    return layers.read_layer(spark, path, schema).select("file_id", *SALES_COLUMNS)
+    last = with_delivery_seq(Tables(spark, folder).files).agg(F.max("delivery_seq")).first()[0] or 0
+    for start in range(0, last, per_append):
+        place = (F.col("delivery_seq") - start - 1).cast("int")
+        batch = landed.where(place.between(0, per_append - 1)).repartitionById(min(per_append, last - start), place)
+        batch.select(*[f.name for f in APPENDED_SCHEMA.fields]).write.mode("append").partitionBy("sale_date").parquet(path)
+    return path
+
+
+APPENDED_SCHEMA = T.StructType(
+    [T.StructField("file_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in SALES_COLUMNS[1:]]
+    + [T.StructField("sale_date", T.DateType())]
+)
+
+
+def append_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the landed rows of every delivery, in arrival order, to one day-partitioned dataset."""
+    return layers.read_layer(spark, _append_deliveries(spark, folder), APPENDED_SCHEMA).select("file_id", *SALES_COLUMNS)
+
+
+def compact_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the files that appended deliveries left on each sale day; report rows and files per day."""
+    report = layers.compact(spark, _append_deliveries(spark, folder))
+    return report.select("sale_date", F.col("rows").alias("sales_rows"), "files_before", "files_after")
 
 
 def upsert_channel_dimension(spark: SparkSession, folder: str, first_batch: int = 2) -> DataFrame:
@@ -399,6 +419,16 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
                                   scratch_dir(spark, "star"))
 
 
+def refresh_star_incrementally(spark: SparkSession, folder: str, refreshes: int = 2) -> DataFrame:
+    """Apply all deliveries to a stored star that starts empty, in arrival order and several refreshes."""
+    inputs = Tables(spark, folder).inputs()
+    stored_star = StoredStar(spark, scratch_dir(spark, "stored_star"))
+    share = -(-inputs.files.count() // refreshes)
+    for _ in range(refreshes):
+        stored_star.refresh(inputs, max_deliveries=share)
+    return stored_star.fact()
+
+
 # ----- reports ------------------------------------------------------------------
 def _totals(spark: SparkSession, folder: str) -> star.SalesTotals:
     t = Tables(spark, folder)
@@ -554,6 +584,24 @@ def channel_listing_history(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, history.channel_listings(t.files, t.channel_rows), "channel_listings")
 
 
+def sales_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed of sales that each delivery added and withdrew."""
+    t = Tables(spark, folder)
+    rows = landing.delivered_rows(t.sales_rows, t.lines)
+    changes = history.sales_changes(t.files, silver.type_sales(landing.landed_sales(rows)))
+    path = os.path.join(scratch_dir(spark, "changes"), "feed")
+    history.write_changes(changes, path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+
+
+def sales_as_listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with the trade group and type that its channel had on the day of sale."""
+    t = Tables(spark, folder)
+    listed = history.as_listed(t.all_refined(), history.channel_listings(t.files, t.channel_rows))
+    return listed.select(
+        "id", "sale_date", "channel", "sales_group", "flavor_code", "brand", "org_unit", "amount", "trade_group", "trade_type")
+
+
 def preview_rows(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first ``n`` silver sales in a fixed order, NULLs first."""
     t = Tables(spark, folder)

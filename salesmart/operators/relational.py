@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import checkpoint_dir
+from salesmart.session import checkpoint_dir, scratch_dir
 
 # Largest dimension that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -19,6 +19,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that grows with the data to a fresh shared folder, and return it as stored."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Cache ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
 

@@ -1,12 +1,12 @@
-"""How totals and channel listings changed from delivery to delivery."""
+"""How sales, totals and channel listings changed from delivery to delivery."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from salesmart.plans.landing import clean_channels
-from salesmart.schemas import TOTAL_TYPE
+from salesmart.schemas import SALES_COLUMNS, TOTAL_TYPE
 from salesmart.sources.deliveries import current_deliveries
 
 
@@ -59,3 +59,57 @@ def channel_listings(files: DataFrame, channel_rows: DataFrame) -> DataFrame:
     run = F.col("n") - F.row_number().over(Window.partitionBy(*listing).orderBy("n"))
     return held.withColumn("run", run).groupBy(*listing, "run").agg(
         F.min("extract_date").alias("valid_from"), F.max_by("next", "n").alias("valid_to")).drop("run")
+
+
+def sales_changes(files: DataFrame, typed: DataFrame) -> DataFrame:
+    """Which sales each delivery added and withdrew, against the delivery of the same file before it.
+
+    ``typed`` is as for :func:`monthly_restatements`. Returns one row per
+    delivery and distinct sale whose number of copies changed, with ``change``,
+    the new number less the old. Every delivery's copies are counted once: they
+    are added by it, and taken off by the next delivery of the file.
+    """
+    order = Window.partitionBy("file_name").orderBy("received_at", "file_id")
+    deliveries = files.where(F.col("kind") == "sales").select(
+        "file_id", "file_name", "received_at", F.lead("file_id").over(order).alias("next_id"))
+    copies = typed.groupBy("file_id", *SALES_COLUMNS).agg(F.count("*").alias("n")).join(
+        deliveries.select("file_id", "next_id"), "file_id")
+    moves = F.array(
+        F.struct("file_id", F.col("n").alias("change")), F.struct(F.col("next_id").alias("file_id"), (-F.col("n")).alias("change")))
+    changes = copies.select(F.explode(moves).alias("m"), *SALES_COLUMNS).where("m.file_id is not null").groupBy(
+        "m.file_id", *SALES_COLUMNS).agg(F.sum("m.change").alias("change")).where("change != 0")
+    return changes.join(deliveries.drop("next_id"), "file_id").select("file_id", "file_name", "received_at", *SALES_COLUMNS, "change")
+
+
+def write_changes(changes: DataFrame, path: str) -> None:
+    """Write a feed by day of arrival, each day sorted by delivery.
+
+    :func:`changes_of` reads one delivery from the files of its day, and of
+    those only the row groups that hold it.
+    """
+    by_day = changes.withColumn("received_on", F.to_date("received_at"))
+    by_day.hint("rebalance", "received_on").sortWithinPartitions("received_on", "file_id").write.partitionBy("received_on").parquet(path)
+
+
+def changes_of(feed: DataFrame, delivery: Row) -> DataFrame:
+    """The changes of one delivery, given its row of the delivery log, from a feed as :func:`write_changes` stores it."""
+    return feed.where((F.col("received_on") == delivery.received_at.date()) & (F.col("file_id") == delivery.file_id))
+
+
+def as_listed(sales: DataFrame, listings: DataFrame) -> DataFrame:
+    """Sales with the trade group and type under which their channel was listed on the day of sale.
+
+    ``listings`` is what :func:`channel_listings` returns. Of several listings
+    on that day, one in the sale's own ``sales_group`` comes first, then the
+    smallest group and type, NULLs last. Both are NULL for sales of a channel that was not
+    listed then. Every sale stays once: it meets one row, with all listings of its channel.
+    """
+    listing = F.struct("valid_from", "valid_to", "trade_group", "trade_type")
+    by_channel = listings.groupBy("channel").agg(F.collect_list(listing).alias("_listings"))
+    on_day = F.filter("_listings", lambda x: (x["valid_from"] <= F.col("sale_date")) & (
+        x["valid_to"].isNull() | (x["valid_to"] > F.col("sale_date"))))
+    ranked = F.transform(on_day, lambda x: F.struct(
+        ~F.coalesce(x["trade_group"] == F.col("sales_group"), F.lit(False)), x["trade_group"].isNull(), x["trade_group"].alias("trade_group"),
+        x["trade_type"].isNull(), x["trade_type"].alias("trade_type")))
+    best = sales.join(by_channel, "channel", "left").withColumn("_best", F.array_min(ranked))
+    return best.select(*[F.col(c) for c in sales.columns], "_best.trade_group", "_best.trade_type")

@@ -2,38 +2,39 @@
 
 Layout under one root folder:
 
-``landing/sales``     landed sales with row ids, partitioned by (sale_date, file_name)
-``landing/rejects``   sales rows without a usable date, raw, partitioned by file_name
+``landing/sales``     landed sales with row ids, partitioned by sale_date
+``landing/rejects``   sales rows without a usable date, raw
 ``landing/channels``  channel rows as delivered, partitioned by file_name
 ``silver/sales``      typed sales, partitioned by sale_date
 ``silver/channels``   keyed channel pairs, one flat table
 ``log``               one row per delivery whose load completed
-``begun``             what each delivery was about to write, recorded before it wrote
+``begun``             the same for deliveries whose rows were landed, recorded before silver changes
 
 A load takes the deliveries of the log that are not yet completed. For each
-file name only its latest delivery is applied; it replaces every landing
-partition the name held before. Silver is rebuilt only for the days those
-partitions cover. The log row of a delivery is written last, so a load that
-stops part-way is simply redone: every write replaces partitions and never
-appends. Partitions that a stopped load wrote are known from ``begun``, so a
-later delivery of the same file replaces them too, and nothing counts twice.
-
-A landing partition that a redelivery leaves without rows is replaced by one
-row that is NULL but for its partition columns; readers skip it.
+file name only its latest delivery is applied. Landing is only ever appended
+to: every load marks its rows, and ``log`` says under which mark the rows of a
+file stand. Rows of replaced deliveries and of loads that stopped are no longer
+referred to, and readers skip them; :meth:`Warehouse.compact` removes them.
+
+Silver is rebuilt only for the days that a file's new rows or the rows they
+replace lie on, and for those of loads that stopped. A file that is delivered
+again unchanged keeps the rows it has. The log row of a delivery is written
+last, so a load that stops part-way is simply redone.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import clean, parse_mdy_date
 from salesmart.operators.keys import ordered_ids, string_prefix_bucket
-from salesmart.operators.relational import materialize
+from salesmart.operators.relational import materialize, stored
 from salesmart.plans.landing import clean_channels, landed_sales, rejected_sales
 from salesmart.plans.silver import type_sales, with_row_ids
 from salesmart.schemas import (
@@ -45,28 +46,28 @@ from salesmart.schemas import (
 from salesmart.sources import layers
 from salesmart.sources.text_extracts import parse_lines
 
+_DELIVERY_FIELDS = [
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("form", T.StringType()),
+    T.StructField("extract_date", T.DateType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("delivery_seq", T.LongType()),
+    T.StructField("name_seq", T.LongType()),
+    T.StructField("applied", T.BooleanType()),
+]
+_PENDING_COLUMNS = [f.name for f in _DELIVERY_FIELDS]
+# Sales deliveries also record what they hold, and the delivery and load whose rows stand for them in landing.
 LOG_SCHEMA = T.StructType(
     [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("form", T.StringType()),
-        T.StructField("extract_date", T.DateType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("delivery_seq", T.LongType()),
-        T.StructField("name_seq", T.LongType()),
-        T.StructField("applied", T.BooleanType()),
+        *_DELIVERY_FIELDS,
         T.StructField("landed_rows", T.LongType()),
-    ]
-)
-_PENDING_COLUMNS = [f.name for f in LOG_SCHEMA.fields if f.name != "landed_rows"]
-BEGUN_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
         T.StructField("landed_days", T.ArrayType(T.DateType())),
-        T.StructField("landed_rows", T.LongType()),
-        T.StructField("rejected", T.BooleanType()),
+        T.StructField("digest", T.StringType()),
+        T.StructField("held_id", T.LongType()),
+        T.StructField("held_load", T.StringType()),
+        T.StructField("load", T.StringType()),
     ]
 )
 
@@ -77,14 +78,15 @@ LANDING_SCHEMA = T.StructType(
     ]
     + [T.StructField(c, T.StringType()) for c in SALES_COLUMNS[1:]]
     + [
-        T.StructField("sale_date", T.DateType()),
         T.StructField("file_name", T.StringType()),
+        T.StructField("load", T.StringType()),
+        T.StructField("sale_date", T.DateType()),
     ]
 )
 REJECTS_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in SALES_COLUMNS]
-    + [T.StructField("file_name", T.StringType())]
+    + [T.StructField("file_name", T.StringType()), T.StructField("load", T.StringType())]
 )
 LANDED_CHANNELS_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType())]
@@ -118,6 +120,37 @@ class Inputs:
     channel_rows: DataFrame
 
 
+def latest_by_name(deliveries: DataFrame) -> DataFrame:
+    """The latest of the given deliveries of each file name."""
+    row = F.struct("received_at", "file_id", *[c for c in deliveries.columns if c not in ("received_at", "file_id")])
+    key = F.struct("received_at", "file_id")
+    return deliveries.groupBy("file_name").agg(F.max_by(row, key).alias("_row")).select("_row.*").select(*deliveries.columns)
+
+
+def changed_days(before: DataFrame, after: DataFrame) -> dict[str, list]:
+    """Sale days of the files whose landed rows differ between two states of the log.
+
+    ``new`` are the days of the rows in ``after``, ``old`` those of the rows that the same files had in ``before``.
+    """
+    was = before.select("file_name", *[F.col(c).alias(f"_{c}") for c in ("held_id", "held_load", "landed_days")])
+    files = after.join(was, "file_name", "left").where(~(
+        F.col("held_id").eqNullSafe(F.col("_held_id")) & F.col("held_load").eqNullSafe(F.col("_held_load"))))
+    days = files.select(F.explode(F.array(
+        F.struct(F.lit("new").alias("side"), F.col("landed_days").alias("days")),
+        F.struct(F.lit("old").alias("side"), F.col("_landed_days").alias("days")))).alias("d"))
+    found: dict[str, list] = {"new": [], "old": []}
+    for r in days.select("d.side", F.explode("d.days").alias("day")).distinct().collect():
+        found[r.side].append(r.day)
+    return found
+
+
+def digest_of_rows(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for equal collections of rows, in any order, repeated rows counted."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(20,0)")).cast("string") for seed in (0, 1)]
+    return F.concat_ws(":", F.count("*").cast("string"), *sums)
+
+
 class Warehouse:
     """Landing and silver layers under ``root``, loaded incrementally from deliveries."""
 
@@ -136,11 +169,21 @@ class Warehouse:
     def completed(self) -> DataFrame:
         return layers.read_layer(self.spark, self.log, LOG_SCHEMA)
 
+    def held(self) -> DataFrame:
+        """The latest applied delivery of each sales file, as the log has it."""
+        return latest_by_name(self.completed().where("kind = 'sales' and applied"))
+
     def landed(self) -> DataFrame:
-        return layers.read_layer(self.spark, self.landing_sales, LANDING_SCHEMA).where("file_id is not null")
+        return self._standing(layers.read_layer(self.spark, self.landing_sales, LANDING_SCHEMA), self.held())
 
     def rejects(self) -> DataFrame:
-        return layers.read_layer(self.spark, self.landing_rejects, REJECTS_SCHEMA).where("file_id is not null")
+        return self._standing(layers.read_layer(self.spark, self.landing_rejects, REJECTS_SCHEMA), self.held())
+
+    @staticmethod
+    def _standing(rows: DataFrame, held: DataFrame) -> DataFrame:
+        """Landing rows that stand for the given deliveries."""
+        refer = held.select(F.col("held_id").alias("file_id"), F.col("held_load").alias("load"))
+        return rows.join(refer, ["file_id", "load"], "left_semi")
 
     def landed_channels(self) -> DataFrame:
         return layers.read_layer(self.spark, self.landing_channels, LANDED_CHANNELS_SCHEMA).where("file_id is not null")
@@ -212,85 +255,73 @@ class Warehouse:
         if count == 0:
             return 0
         applied = pending.where("applied")
-        written = None
+        log = pending
         if kinds.get(("sales", True)):
-            written = self._load_sales(inputs, applied.where(F.col("kind") == "sales"))
+            landed = self._land(inputs, applied.where(F.col("kind") == "sales"))
+            self._refine(landed)
+            log = log.join(landed.drop(*_PENDING_COLUMNS[1:]), "file_id", "left")
         if kinds.get(("channels", True)):
             self._load_channels(inputs, applied.where(F.col("kind") == "channels"))
-        if written is None:
-            log = pending.withColumn("landed_rows", F.lit(None).cast("long"))
-        else:
-            log = pending.join(written.select("file_id", "landed_rows"), "file_id", "left")
-        layers.append(log.select(*LOG_SCHEMA.fieldNames()).coalesce(1), self.log)
+        self._record(log, self.log)
         return count
 
     def land_only(self, inputs: Inputs, deliveries: DataFrame) -> None:
-        """Write the landing partitions of sales deliveries without completing them.
+        """Land sales deliveries without completing them.
 
         This is the first half of a load; the next :meth:`load` redoes these
         deliveries in full.
         """
-        self._write_landing(inputs, deliveries.select(*_PENDING_COLUMNS))
+        self._land(inputs, deliveries.select(*_PENDING_COLUMNS))
 
-    def _write_landing(self, inputs: Inputs, deliveries: DataFrame) -> tuple[list, list, DataFrame]:
-        """Replace the landing partitions of the deliveries' file names.
+    def _record(self, deliveries: DataFrame, path: str) -> None:
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in LOG_SCHEMA.fields if f.name not in deliveries.columns}
+        layers.append(deliveries.withColumns(missing).select(*LOG_SCHEMA.fieldNames()).coalesce(1), path)
 
-        What is about to be written is recorded first. Partitions that any
-        earlier delivery of a name began, and this one has no rows for, are
-        blanked in the same write. Returns the touched days and those that lost
-        a partition (both bounded by the calendar), and what was recorded.
+    def _land(self, inputs: Inputs, deliveries: DataFrame) -> DataFrame:
+        """Append the rows of deliveries to landing, but for files that hold what they held before.
+
+        Returns the deliveries with what they hold, as recorded in ``begun``.
         """
-        # Written once, so that the source is neither read nor parsed again for each of the steps below.
-        raw = materialize(self.delivered_sales(inputs, deliveries))
+        load = layers.next_run(layers.read_layer(self.spark, self.begun, LOG_SCHEMA).agg(F.max("load")).first()[0])
+        # Stored, so that the steps below neither join nor parse the source again.
+        raw = stored(self.delivered_sales(inputs, deliveries), "delivered")
         day = parse_mdy_date(clean(F.col("sale_date")))
-        held = raw.select("file_id", day.alias("day")).groupBy("file_id").agg(
+        found = raw.select("file_id", *SALES_COLUMNS, day.alias("day")).groupBy("file_id").agg(
             F.array_sort(F.collect_set("day")).alias("landed_days"), F.count("day").alias("landed_rows"),
-            F.bool_or(F.col("day").isNull()).alias("rejected"))
-        written = materialize(deliveries.select("file_id", "file_name").join(held, "file_id", "left").select(
-            "file_id", "file_name", "landed_days", F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"),
-            F.coalesce("rejected", F.lit(False)).alias("rejected")))
-        before = layers.read_layer(self.spark, self.begun, BEGUN_SCHEMA).join(
-            written.select("file_name"), "file_name", "left_semi")
-        pairs = lambda log: log.select("file_name", F.explode("landed_days").alias("sale_date")).distinct()
-        gone = materialize(pairs(before).join(pairs(written), ["file_name", "sale_date"], "left_anti"))
-        cleared = materialize(before.where("rejected").select("file_name").distinct().join(
-            written.where("rejected"), "file_name", "left_anti"))
-        layers.append(written.coalesce(1), self.begun)
-
-        landed = with_row_ids(landed_sales(raw)).select(*LANDING_SCHEMA.fieldNames())
-        layers.replace_partitions(
-            landed.unionByName(gone, allowMissingColumns=True), self.landing_sales, ["sale_date", "file_name"])
-        rejects = rejected_sales(raw).select(*REJECTS_SCHEMA.fieldNames())
-        layers.replace_partitions(
-            rejects.unionByName(cleared, allowMissingColumns=True), self.landing_rejects, ["file_name"])
-        lost = {r.sale_date for r in gone.select("sale_date").distinct().collect()}
-        new = {r.sale_date for r in pairs(written).select("sale_date").distinct().collect()}
-        return sorted(lost | new), sorted(lost), written
-
-    def _load_sales(self, inputs: Inputs, deliveries: DataFrame) -> DataFrame:
-        days, emptied, written = self._write_landing(inputs, deliveries)
-        self._rebuild_silver(days, emptied)
-        return written
-
-    def _rebuild_silver(self, days: list, emptied: list) -> None:
-        """Rewrite silver for the given days from landing; days left with no rows are emptied.
-
-        Only a day that lost a landing partition can be left empty, so only
-        those days are checked.
+            digest_of_rows(SALES_COLUMNS).alias("digest"))
+        before = self.held().select("file_name", *[F.col(c).alias(f"_{c}") for c in ("digest", "held_id", "held_load")])
+        same = F.coalesce(F.col("digest") == F.col("_digest"), F.lit(False))
+        landed = materialize(
+            deliveries.join(found, "file_id", "left").join(before, "file_name", "left")
+            .withColumns({"landed_rows": F.coalesce("landed_rows", F.lit(0)), "digest": F.coalesce("digest", F.lit("")), "load": F.lit(load)})
+            .withColumns({
+                "held_id": F.when(same, F.col("_held_id")).otherwise(F.col("file_id")),
+                "held_load": F.when(same, F.col("_held_load")).otherwise(F.lit(load))})
+            .select(*LOG_SCHEMA.fieldNames()))
+        new = raw.join(landed.where(F.col("held_load") == load).select("file_id"), "file_id", "left_semi").withColumn("load", F.lit(load))
+        layers.append(with_row_ids(landed_sales(new)).select(*LANDING_SCHEMA.fieldNames()), self.landing_sales, ["sale_date"])
+        layers.append(rejected_sales(new).select(*REJECTS_SCHEMA.fieldNames()), self.landing_rejects)
+        self._record(landed, self.begun)
+        return landed
+
+    def _refine(self, landed: DataFrame) -> None:
+        """Rewrite silver for the days on which the rows of files changed.
+
+        These are the days of the new rows, of the rows they replace, and of
+        loads that stopped before they were completed. All are bounded by the calendar.
         """
-        if not days:
+        last = self.completed().agg(F.max("load")).first()[0] or ""
+        stopped = layers.read_layer(self.spark, self.begun, LOG_SCHEMA).where((F.col("load") > last) & (F.col("held_load") == F.col("load")))
+        held = self.held()
+        days = changed_days(held, landed)
+        new, old = set(days["new"]), set(days["old"])
+        old |= {r.day for r in stopped.select(F.explode("landed_days").alias("day")).distinct().collect()}
+        if not new | old:
             return
-        landed = self.landed().where(F.col("sale_date").isin(days))
-        typed = type_sales(landed).select(*_SILVER_STORED_SCHEMA.fieldNames())
-        layers.replace_partitions(typed, self.silver_sales, ["sale_date"])
-        if emptied:
-            check = sorted(set(emptied))
-            kept = {r.sale_date for r in self.landed().where(F.col("sale_date").isin(check))
-                    .select("sale_date").distinct().collect()}
-            layers.empty_partitions(
-                self.spark, self.silver_sales, _SILVER_DATA_SCHEMA,
-                [{"sale_date": d} for d in check if d not in kept],
-            )
+        standing = held.join(landed.select("file_name"), "file_name", "left_anti").unionByName(landed)
+        rows = layers.read_layer(self.spark, self.landing_sales, LANDING_SCHEMA).where(F.col("sale_date").isin(sorted(new | old)))
+        typed = type_sales(self._standing(rows, standing)).select(*_SILVER_STORED_SCHEMA.fieldNames())
+        layers.replace_days(typed, self.silver_sales, _SILVER_DATA_SCHEMA, sorted(old - new))
 
     def _load_channels(self, inputs: Inputs, deliveries: DataFrame) -> None:
         rows = inputs.channel_rows.join(deliveries.select("file_id", "file_name"), "file_id")
@@ -316,6 +347,11 @@ class Warehouse:
             self.silver_channels,
         )
 
+    def compact(self) -> DataFrame:
+        """Merge the small files of each landed sale day and drop rows that no file refers to any more."""
+        held = materialize(self.held().select("held_id", "held_load"))
+        return layers.compact(self.spark, self.landing_sales, keep=lambda rows: self._standing(rows, held))
+
     # ----- the catalog ---------------------------------------------------------
     def register(self, sales_table: str = "silver_sales", channels_table: str = "silver_channels") -> None:
         """Name silver sales (partitioned) and channels (flat) as tables; refresh if named."""

@@ -2,11 +2,13 @@
 
 Each ``<job>.sql`` file computes the job's result straight from the delivered
 tables, registered as views under their table names. Tests run it next to the
-Spark job and compare the rows.
+Spark job and compare the rows. ``{name}`` in a file stands for the query of
+another file, so that what several jobs build on is written once.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,5 @@ def reference_sql() -> dict[str, str]:
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    named = re.compile(r"\{(\w+)\}")
+    return {name: named.sub(lambda m: f"({out[m[1]]})" if m[1] in out else m[0], sql) for name, sql in sorted(out.items())}

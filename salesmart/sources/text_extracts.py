@@ -3,6 +3,7 @@ headers, and parse data lines into the thirteen declared fields.
 
 A file is read whole by one task (``binaryFile``), decoded in its own encoding
 (UTF-8, UTF-16 with its byte-order mark, ...), and split into numbered lines.
+Large UTF-8 files are read in parts by many tasks instead (``read_large_text``).
 Everything after that is per line and runs in parallel.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import clean
+from salesmart.operators.relational import stored
 from salesmart.schemas import SALES_COLUMNS, SALES_RAW_HEADER
 
 
@@ -49,6 +51,25 @@ def number_lines(files: DataFrame, key: str, default_encoding: str = "UTF-8") ->
     )
 
 
+def read_large_text(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines ``(file_name, line_no, line)`` of UTF-8 files of any size, each read in parts by several tasks.
+
+    The same lines and numbers as :func:`read_text_files` gives. Lines are
+    numbered within their part first; the sizes of the parts before it, one
+    number for each part, give the rest. ``spark.sql.files.maxPartitionBytes`` sets the size of parts.
+    """
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    parts = spark.read.option("lineSep", "\n").text(path).select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("n"), F.col("value").alias("line"))
+    # Stored, so that counting and numbering see the same parts, however many cores there are at the time.
+    lines = stored(parts, "large_text")
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.groupBy("file_name", "part").agg(F.count("*").alias("size"), F.min("n").alias("first"))
+    offsets = sizes.select("file_name", "part", (F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    return lines.join(offsets, ["file_name", "part"]).select("file_name", (F.col("n") + F.col("offset")).alias("line_no"), "line")
+
+
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")

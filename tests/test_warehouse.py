@@ -1,4 +1,5 @@
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,29 @@ def test_second_load_under_the_same_table_name_returns_its_own_rows(spark, workd
         inputs = _inputs(spark, [(fid, name, 0)], ROWS)
         got = load_warehouse(spark, inputs, f"{workdir}/{name}", "same_sales", "same_channels")
         assert {r.channel for r in got.collect()} == {"K" if name == "A" else "L"}
+
+
+def _files(wh):
+    """Names of the silver files, by day."""
+    files = wh.silver_sales
+    return {day: sorted(os.listdir(f"{files}/{day}")) for day in os.listdir(files) if day.startswith("sale_date=")}
+
+
+def test_days_without_changes_keep_their_files(spark, workdir):
+    rows = [(1, "1/1/2020", "K", "1.00"), (1, "1/2/2020", "K", "2.00"), (1, "1/3/2020", "K", "3.00"), (2, "1/2/2020", "K", "5.00"),
+            (3, "1/2/2020", "K", "6.00"), (4, "1/2/2020", "K", "6.00"), (9, "1/1/2020", "L", "4.00")]
+    wh, log = Warehouse(spark, workdir), [(1, "A", 0), (9, "B", 0)]
+    wh.load(_inputs(spark, log, rows))
+    log.append((2, "A", 1))  # drops two days
+    wh.load(_inputs(spark, log, rows))
+    before = _files(wh)
+    log.append((3, "A", 2))  # restates the one day it still has
+    wh.load(_inputs(spark, log, rows))
+    after = _files(wh)
+    assert {day for day in after if after[day] != before[day]} == {"sale_date=2020-01-02"}
+    log.append((4, "A", 3))  # unchanged
+    assert wh.load(_inputs(spark, log, rows)) == 1 and _files(wh) == after
+    assert sorted(r[1:] for r in _silver(wh)) == [("2020-01-01", "L", "4.00"), ("2020-01-02", "K", "6.00")]
+    before = sorted(map(str, wh.landed().collect()))
+    report = {str(r.sale_date): tuple(r)[1:] for r in wh.compact().collect()}
+    assert report["2020-01-02"] == (1, 3, 1) and sorted(map(str, wh.landed().collect())) == before
