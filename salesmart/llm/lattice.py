@@ -1,14 +1,14 @@
 """Likelihood of texts under a subword model that sums over all segmentations.
 
-The vocabulary and its first weights come from an existing subword model. The
-distinct words of the training texts re-estimate the weights: every segmentation
-of a word counts by its probability. A word's likelihood is then the sum over
-all ways to cut it into pieces, by a forward recursion in log space. Single
-bytes are always pieces, so every text has a likelihood above zero.
-
-A word of the training texts is also a piece of its own, with its frequency as
-weight. What the pieces below share is the chance of a new word, estimated by
-the number of distinct words. A text is the product of its words and an end.
+Pieces and their weights are those of an existing subword model. The likelihood
+of a text is the sum, over all ways to cut it into pieces and an end, of the
+product of their probabilities, found by a forward recursion in log space.
+Single bytes are always pieces, so every text has a likelihood above zero.
+
+No piece reaches over the border between two words. The sum for a text is
+therefore the product of the sums for its words, and every distinct word is
+worked out once. A model of whole words, counted in the training texts, gives a second
+score to compare with.
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ from salesmart.session import scratch_dir
 FREQUENT = 1_000_000
 COUNTED_WORDS = 400_000
 LN10 = math.log(10)
+END = b""  # the piece that ends a text
 
 
 def read_vocabulary(path: str) -> dict[bytes, float]:
-    """Pieces of a sentencepiece model with their log weights; a word starts with a space.
+    """Pieces of a sentencepiece model, its end included, with their log weights; a word starts with a space.
 
     Scores of a model that was built by merges are ranks. They become weights
     that fall with the rank, as frequencies of words do.
@@ -44,6 +45,7 @@ def read_vocabulary(path: str) -> dict[bytes, float]:
     plain = [i for i in range(model.get_piece_size())
              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     pieces = {model.id_to_piece(i).replace("▁", " ").encode(): model.get_score(i) for i in plain}
+    pieces = {p: w for p, w in pieces.items() if b" " not in p[1:]} | {END: model.get_score(model.eos_id())}
     if min(pieces.values()) < -1000:  # ranks, not logarithms
         pieces = {p: -math.log(2 - s) for p, s in pieces.items()}
     low = min(pieces.values()) - 1
@@ -51,12 +53,13 @@ def read_vocabulary(path: str) -> dict[bytes, float]:
 
 
 class Lattice:
-    """The segmentations of words into pieces, whose probabilities sum to 1."""
+    """The segmentations of texts into pieces, whose probabilities sum to 1."""
 
     def __init__(self, weights: dict[bytes, float]):
         total = math.log(sum(map(math.exp, weights.values())))
         self.pieces: dict[bytes, float | None] = {p[:n]: None for p in weights for n in range(1, len(p))}
         self.pieces |= {p: w - total for p, w in weights.items()}
+        self.end = weights[END] - total
 
     def edges(self, text: bytes) -> Iterator[tuple[int, int, float]]:
         """(start, end, log weight) of every piece that stands in a text, by start."""
@@ -71,34 +74,15 @@ class Lattice:
 
     def log_likelihood(self, text: bytes) -> float:
         """Natural logarithm of the summed probability of all segmentations."""
-        return self._forward(text, self.edges(text))[-1]
-
-    def _forward(self, text: bytes, edges) -> list[float]:
-        """Log probability of every prefix."""
         reached: list[list[float]] = [[] for _ in range(len(text) + 1)]
-        found, done = [0.0] * (len(text) + 1), 0
-        for start, end, weight in edges:
+        found, done = 0.0, 0  # log probability of the first ``done`` bytes
+        for start, end, weight in self.edges(text):
             while done < start:
                 done += 1
-                found[done] = _log_sum(reached[done])
+                found = _log_sum(reached[done])
                 reached[done] = []
-            reached[end].append(found[start] + weight)
-        if text:
-            found[-1] = _log_sum(reached[-1])
-        return found
-
-    def expected_pieces(self, text: bytes, into: Counter) -> None:
-        """Add how often each piece is expected in a text."""
-        edges = list(self.edges(text))
-        forward = self._forward(text, edges)
-        onward: list[list[float]] = [[] for _ in range(len(text))]
-        rest = [0.0] * (len(text) + 1)  # log probability of every suffix
-        for start, end, weight in reversed(edges):
-            if end < len(text) and onward[end]:
-                rest[end] = _log_sum(onward[end])
-                onward[end] = []
-            onward[start].append(weight + rest[end])
-            into[text[start:end]] += math.exp(forward[start] + weight + rest[end] - forward[-1])
+            reached[end].append(found + weight)
+        return _log_sum(reached[-1]) if text else 0.0
 
 
 def _log_sum(logs: list[float]) -> float:
@@ -111,12 +95,15 @@ def _log_sum(logs: list[float]) -> float:
 def score_texts(
     documents: DataFrame, vocabulary: dict[bytes, float], is_training: Column, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Log10 probabilities of every whole text, learned from the rows where ``is_training`` is true.
+    """Log10 probabilities of every whole text under two models.
+
+    The word model learns from the rows where ``is_training`` is true; the subword model is ``vocabulary``.
 
     Tokens are runs without white space, with A-Z in lower case, and one end per
     text. Returns ``id``, ``is_training``, ``n_tokens``, ``n_known`` (tokens that
     the training texts hold), ``train_tokens``, ``base_score`` (a model of whole
-    words with one added to each count) and ``score`` (the subword model). A NULL
+    words with one added to each count) and ``score`` (the subword model, over
+    the same tokens). A NULL
     or empty text is an end alone. ``id`` must be unique; other columns are ignored.
     """
     spark = documents.sparkSession
@@ -131,22 +118,12 @@ def score_texts(
     tokens, kinds = counts.where("times > 0").agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     tokens, kinds = tokens + ends, kinds + (ends > 0)
 
-    expected = counts.where("times > 0").mapInArrow(_expect(vocabulary), "piece binary, times double") \
-        .groupBy("piece").agg(F.sum("times").alias("times")).collect()  # at most the vocabulary
-    seen = {bytes(r.piece): r.times for r in expected}
-    # Pieces not seen keep a small share, in proportion to their first weight.
-    first = sum(map(math.exp, vocabulary.values()))
-    learned = {p: math.log(seen.get(p, 0) + math.exp(w) / first + 1e-6) for p, w in vocabulary.items()}
-    counts.mapInArrow(_score_words(learned), "word binary, times long, pieces double").write.parquet(f"{folder}/scores")
+    counts.mapInArrow(_score_words(vocabulary), "word binary, times long, pieces double").write.parquet(f"{folder}/scores")
 
     whole = math.log10(tokens + kinds + 1)
     base = lambda times: F.log10(times + 1) - whole
-    new_end = 1 / (kinds + 2)  # share of ends among tokens not seen before
-    new = math.log10((kinds + 1) * (1 - new_end))
-    score = F.when(F.col("times") > 0, F.log10(F.col("times") + F.pow(F.lit(10.0), F.col("pieces") + new))) \
-        .otherwise(F.col("pieces") + new) - whole
-    end_score = math.log10(ends + (kinds + 1) * new_end) - whole
-    scores = spark.read.parquet(f"{folder}/scores").select("word", "times", base(F.col("times")).alias("base"), score.alias("score"))
+    end_score = Lattice(vocabulary).end / LN10
+    scores = spark.read.parquet(f"{folder}/scores").select("word", "times", base(F.col("times")).alias("base"), F.col("pieces").alias("score"))
     frequent = {bytes(r.word): (r.base, r.score) for r in scores.where(F.col("times") * FREQUENT >= tokens)
                 .where("times > 0").select("word", "base", "score").collect()}
     parts = rows.mapInArrow(
@@ -192,17 +169,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from found()
 
 
-def _expect(weights: dict[bytes, float]):
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, pieces = Lattice(weights), Counter()
-        for batch in batches:
-            for word in batch.column("word").to_pylist():
-                lattice.expected_pieces(b" " + word, pieces)
-        yield _batch(piece=(pa.binary(), pieces), times=(pa.float64(), pieces.values()))
-
-    return expect
-
-
 def _score_words(weights: dict[bytes, float]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(weights)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import jobs, lattice
 
-WEIGHTS = {bytes([b]): -9.0 for b in range(256)} | {b" a": -1.0, b"ab": -2.0, b"b": -3.0, b" ab": -4.0, b"ba": -2.5}
+WEIGHTS = {bytes([b]): -9.0 for b in range(256)} | {lattice.END: -1.5, b" a": -1.0, b"ab": -2.0, b"b": -3.0, b" ab": -4.0, b"ba": -2.5}
 
 
 def segmentations(text, pieces):
@@ -18,19 +18,20 @@ def segmentations(text, pieces):
             yield from ([text[:n], *rest] for rest in segmentations(text[n:], pieces))
 
 
-def test_likelihood_and_expected_pieces_sum_over_all_segmentations():
-    own = lattice.Lattice(WEIGHTS)
+def log10_of_all_segmentations(text):
+    """Log10 probability of a text and its end, by writing out every way to cut the text."""
     total = sum(map(math.exp, WEIGHTS.values()))
-    for text in (b" abba", b" ", b" babab\xc3\xa9", b" aab"):
-        ways = [(s, math.prod(math.exp(WEIGHTS[p]) / total for p in s)) for s in segmentations(text, WEIGHTS)]
-        whole = sum(p for _, p in ways)
-        assert own.log_likelihood(text) == pytest.approx(math.log(whole))
-        expected, found = Counter(), Counter()
-        for pieces, p in ways:
-            for piece in pieces:
-                expected[piece] += p / whole
-        own.expected_pieces(text, found)
-        assert {k: v for k, v in found.items() if v} == pytest.approx(dict(expected))
+    ways = segmentations(text, WEIGHTS.keys() - {lattice.END})
+    return math.log10(sum(math.prod(math.exp(WEIGHTS[p]) / total for p in [*way, lattice.END]) for way in ways))
+
+
+def test_scores_sum_over_all_segmentations_of_whole_texts(spark, monkeypatch):
+    texts = {1: "abba a", 2: "ab ab aab", 3: "", 4: "b\u00e9 ab", 5: "ba ba", 6: "a b a b a"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for frequent in (lattice.FREQUENT, 1):  # scored where the texts are read, or by a join
+        monkeypatch.setattr(lattice, "FREQUENT", frequent)
+        got = {r.doc_id: r.score for r in lattice.score_texts(frame, WEIGHTS, F.col("doc_id") < 4).collect()}
+        assert got == pytest.approx({k: log10_of_all_segmentations("".join(f" {w}" for w in t.split()).encode()) for k, t in texts.items()})
 
 
 def expected_rows(rows, folds=7):
@@ -58,10 +59,11 @@ def test_word_model_equals_its_formula(spark, data_root, monkeypatch, frequent):
     assert not got
 
 
-def test_known_words_are_about_as_likely_as_under_the_word_model(spark, data_root):
-    rows = [r for r in jobs.document_likelihoods(spark, f"{data_root}/sf0.01").collect() if r.held_out]
-    known = [r for r in rows if r.n_known > 0.9 * r.n_tokens]
-    assert len(known) > 10 and sum(r.score for r in known) > 1.05 * sum(r.base_score for r in known)
+def test_weights_of_the_vocabulary_sum_to_one(data_root):
+    weights = lattice.read_vocabulary(jobs._tokenizer_file("piece_bpe_32k.model"))
+    model = lattice.Lattice(weights)
+    assert sum(math.exp(model.pieces[p]) for p in weights) == pytest.approx(1) and math.exp(model.end) < 0.1
+    assert all(b" " not in p[1:] for p in weights)
 
 
 def test_odd_texts(spark):
