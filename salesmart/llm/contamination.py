@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import alphanumeric_words
+from salesmart.llm.words import alphanumeric_words, unused_name
+from salesmart.operators.relational import stored
 
 SHARD_WORDS = 1_000_000
 # Text of benchmark items that is sent to every task at once; a larger benchmark takes several passes.
 BENCHMARK_BYTES = 16_000_000
-FOUND = "doc {0}, n_words long, hits array<struct<start: int, end: int>>, items array<{1}>"
+FOUND = "struct<n_words: long, hits: array<struct<start: int, end: int>>, items: array<{}>>"
 
 
 class Passages:
@@ -90,51 +91,56 @@ def find_passages(
     and non-ASCII characters, with A-Z in lower case. Returns one row per
     document: ``id``, ``n_words``, ``hits`` (start and end of every maximal run
     of words that windows cover, end exclusive) and ``items`` (ids of the items
-    found, sorted). NULL and empty texts have no words. Items with a NULL id or
+    found, sorted). NULL and empty texts have no words. Rows with NULL or
+    repeated ids are judged one by one like any other. Items with a NULL id or
     text take no part, items that share an id count as one. Other columns are
     ignored.
     """
-    texts = documents.select(F.col(id).alias("doc"), F.col(text).cast("binary").alias("text"))
+    found, column = _with_passages(documents.select(id, text), benchmark, text, item_id, item_text, window)
+    return found.select(id, f"{column}.*")
+
+
+def _with_passages(
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 13
+) -> tuple[DataFrame, str]:
+    """The documents with a column more, which holds what their own text repeats; and that column's name."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).cast("binary").alias("text")).dropna()
-    schema = FOUND.format(*(d.schema[0].dataType.simpleString() for d in (texts, items)))
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BENCHMARK_BYTES
-    found = [
-        texts.mapInArrow(_search([tuple(r) for r in part.collect()], window), schema)
-        for part in (items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k) for k in range(parts))
-    ]
-    if parts > 1:
-        every = found[0]
-        for other in found[1:]:
-            every = every.unionByName(other)
-        merged = every.groupBy("doc").agg(
-            F.first("n_words").alias("n_words"),
-            F.flatten(F.collect_list("hits")).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-        found = [merged.withColumn("hits", _joined("hits"))]
-    return found[0].withColumnRenamed("doc", id)
-
-
-def _search(items: list[tuple[object, bytes]], window: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    column = unused_name(documents, "passages")
+    for k in range(parts):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).collect()
+        found = _search([tuple(r) for r in part], window, items.schema["item"].dataType.simpleString())(F.col(text).cast("binary"))
+        if k:  # every part of the benchmark is searched in a pass of its own, which adds to what the rows have
+            documents, before = stored(documents, "passages"), F.col(column)
+            found = F.struct(
+                found["n_words"].alias("n_words"), _joined(F.concat(before["hits"], found["hits"])).alias("hits"),
+                F.array_sort(F.array_distinct(F.concat(before["items"], found["items"]))).alias("items"))
+        documents = documents.withColumn(column, found)
+    return documents, column
+
+
+def _search(items: list[tuple[object, bytes]], window: int, item_type: str):
+    @F.arrow_udf(FOUND.format(item_type))
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passages = Passages(items, window)
-        for batch in batches:
-            start, size, shard = 0, 0, []
-            for at in range(len(batch)):
-                words = alphanumeric_words(batch.column(1)[at].as_py() or b"")
-                shard.append(passages.numbers(words))
-                size += len(words)
-                if size >= SHARD_WORDS or at + 1 == len(batch):
-                    yield _found(passages, batch.column(0).slice(start, len(shard)), shard)
-                    start, size, shard = at + 1, 0, []
+        for texts in batches:
+            found, size, shard = [], 0, []
+            for at, text in enumerate(texts, 1):
+                shard.append(passages.numbers(alphanumeric_words(text.as_py() or b"")))
+                size += len(shard[-1])
+                if size >= SHARD_WORDS or at == len(texts):
+                    found.append(_found(passages, shard))
+                    size, shard = 0, []
+            yield pa.concat_arrays(found or [_found(passages, [])])
 
     return search
 
 
-def _found(passages: Passages, docs: pa.Array, shard: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each document of a shard."""
-    sizes = np.array([len(x) for x in shard])
+def _found(passages: Passages, shard: list[np.ndarray]) -> pa.StructArray:
+    """What each document of a shard repeats."""
+    sizes = np.array([len(x) for x in shard], np.int64)
     begins = np.cumsum(sizes + 1) - sizes - 1  # documents stand one unknown word apart
-    joined = np.concatenate([y for x in shard for y in (x, np.zeros(1, np.uint32))])
+    joined = np.concatenate([np.zeros(0, np.uint32), *(y for x in shard for y in (x, np.zeros(1, np.uint32)))])
     window, start = passages.find(joined)
     cover = np.zeros(len(joined) + 1, np.int64)
     np.add.at(cover, start, 1)
@@ -149,12 +155,12 @@ def _found(passages: Passages, docs: pa.Array, shard: list[np.ndarray]) -> pa.Re
     for k, w in seen.tolist():
         items[k] |= passages.holders[w]
     span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-    return pa.record_batch(
-        [docs, pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(span)), pa.array(map(sorted, items), pa.list_(passages.key_type))],
-        ["doc", "n_words", "hits", "items"])
+    return pa.StructArray.from_arrays(
+        [pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(span)), pa.array(map(sorted, items), pa.list_(passages.key_type))],
+        ["n_words", "hits", "items"])
 
 
-def _joined(hits: str) -> Column:
+def _joined(hits: Column) -> Column:
     """Runs that overlap or touch as one run each."""
     add = lambda done, x: F.when(
         (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= x["start"]),
@@ -178,8 +184,10 @@ def is_contaminated(hits: Column | str = "hits", n_words: Column | str = "n_word
     return (hit_words(hits) > 0) & (100 * hit_words(hits) >= percent * n_words)
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", **options) -> DataFrame:
-    """The documents, with all their columns, that are not contaminated by the benchmark."""
-    found = find_passages(documents, benchmark, id, **options)
-    bad = found.where(is_contaminated()).select(F.col(id).alias("_contaminated"))
-    return documents.join(bad, F.col("_contaminated") == documents[id], "left_anti")
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The documents, with all their columns, that are not contaminated by the benchmark.
+
+    Every row is judged by its own text, so ids play no part. Rows without a text stay.
+    """
+    found, column = _with_passages(documents, benchmark, **options)
+    return found.where(~is_contaminated(F.col(column)["hits"], F.col(column)["n_words"])).select(documents.columns)

@@ -21,6 +21,7 @@ SYMBOLS = 128  # 0 stands for what is between words; letters of one alphabet get
 KEPT_TRIPLES = 60_000
 SAMPLE_PER_LANGUAGE = 400
 UNDETERMINED = "und"
+FAR = 6  # for a normal distribution, over 4 standard deviations below the mean
 
 
 @cache
@@ -129,14 +130,20 @@ def learn_languages_and_bounds(
 
 
 def _least_scores(sizes: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """The lowest score of texts of at least each size class, less a margin that shrinks with their number.
+    """The score below which a text of each size class is unlike all that have a language.
 
-    Classes below that of the smallest text have no bound, since scores fall with the size.
+    It lies far below the lower quartile of the texts of about that size, measured by the distance
+    of the quartile from the median, and further down the fewer there are. A few wrongly
+    labelled texts do not move it. It never falls as texts get longer, since scores rise with the
+    size, and there is none for texts shorter than all.
     """
     least = np.zeros(64)
-    for size in range(int(sizes.min(initial=64)), 64):
-        as_long = scores[sizes >= size]
-        least[size] = as_long.min() * (1 - len(as_long) ** -0.5) if len(as_long) else least[size - 1]
+    for size in range(64):
+        alike = scores[np.abs(sizes - size) <= 1]
+        if len(alike):
+            quartile, median = np.quantile(alike, (0.25, 0.5))
+            least[size] = (quartile - FAR * (median - quartile)) * (1 - len(alike) ** -0.5)
+    least[: int(sizes.min(initial=64))] = 0
     return np.maximum.accumulate(np.maximum(least, 0))
 
 

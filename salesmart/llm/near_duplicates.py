@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.words import shingles
+from salesmart.llm.words import shingles, unused_name
 from salesmart.session import scratch_dir
 
 BUCKETS = 256
@@ -37,7 +37,6 @@ BLOCK = 256
 # How far an estimate may lie below the threshold: over five standard deviations.
 ESTIMATE_MARGIN = 0.15
 BROADCAST_IDS = 2_000_000  # 8 bytes each
-ROW = "_row"
 
 
 def _probe_order() -> np.ndarray:
@@ -87,8 +86,8 @@ def near_duplicates(
     that are NULL, empty or without words have none and are linked with nothing.
     Equal shingle sets count once, however many documents have them.
     """
-    rows = _numbered(documents.select(F.col(id).alias("id"), F.col(text).alias("text")))
-    found = _groups(rows, "id", "text", shingle_words, percent)
+    rows, row = _numbered(documents.select(F.col(id).alias("id"), F.col(text).alias("text")))
+    found = _groups(rows, row, "id", "text", shingle_words, percent)
     return found.select(F.col("id").alias(id), "n_shingles", "component_id", "kept")
 
 
@@ -96,24 +95,25 @@ def drop_near_copies(
     documents: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5, percent: int = 75
 ) -> DataFrame:
     """The documents without those that ``near_duplicates`` does not keep, whatever their ids."""
-    rows = _numbered(documents)
-    kept = _groups(rows, id, text, shingle_words, percent).where("kept").select(F.col("doc").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(documents.columns)
+    rows, row = _numbered(documents)
+    kept = _groups(rows, row, id, text, shingle_words, percent).where("kept").select(F.col("doc").alias(row))
+    return rows.join(kept, row, "left_semi").select(documents.columns)
 
 
-def _numbered(documents: DataFrame) -> DataFrame:
-    """The documents with a number of their own, stored so that it stays the same."""
+def _numbered(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own, stored so that it stays the same; and the name of its column."""
+    row = unused_name(documents, "_row")
     path = f"{scratch_dir(documents.sparkSession, 'numbered')}/documents"
-    documents.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    documents.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return documents.sparkSession.read.parquet(path), row
 
 
-def _groups(rows: DataFrame, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+def _groups(rows: DataFrame, row: str, id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
     """(doc, id, n_shingles, component_id, kept) of numbered documents; ``doc`` is their number."""
     spark = rows.sparkSession
     folder = scratch_dir(spark, "near-duplicates")
-    texts = rows.select(F.col(ROW).alias("doc"), F.col(text).cast("binary").alias("text"))
-    with_ids = rows.select(F.col(ROW).alias("doc"), F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    texts = rows.select(F.col(row).alias("doc"), F.col(text).cast("binary").alias("text"))
+    with_ids = rows.select(F.col(row).alias("doc"), F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

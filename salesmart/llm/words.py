@@ -1,9 +1,10 @@
-"""Words and word shingles of whole texts, on UTF-8 bytes."""
+"""Words and word shingles of whole texts, on UTF-8 bytes, and names for columns that operators add."""
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 # Separators become spaces as well; what stays are digits, letters and all of non-ASCII.
@@ -44,3 +45,11 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     for k in range(size):
         joined = joined * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + n]
     return np.unique(mixed(joined))
+
+
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name``, lengthened until the table has no such column."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -59,6 +59,18 @@ def test_hits_equal_a_direct_search(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == texts.keys() - bad
 
 
+def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, monkeypatch):
+    item = " ".join(f"w{k}" for k in range(20))
+    rows = [(1, item), (1, "clean"), (None, item), (None, "clean too"), (None, None), (2, f"{item} and more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as _contaminated", "2 as passages", "3 as Passages_")
+    bench = spark.createDataFrame([(k, f"{item} {k}") for k in range(9)], "item_id long, text string")
+    for limit in (contamination.BENCHMARK_BYTES, 200):  # one pass or several
+        monkeypatch.setattr(contamination, "BENCHMARK_BYTES", limit)
+        kept = contamination.remove_contaminated(docs, bench)
+        assert kept.columns == docs.columns and sorted(str(r.text) for r in kept.collect()) == ["None", "clean", "clean too"]
+        assert contamination.find_passages(docs, bench).count() == len(rows)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")

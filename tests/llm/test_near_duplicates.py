@@ -2,6 +2,8 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from salesmart.llm import jobs
 from salesmart.llm.components import connected_components
 from salesmart.llm.near_duplicates import (
@@ -69,6 +71,8 @@ def test_null_and_repeated_ids(spark):
     assert sorted(got, key=str) == sorted([
         (None, 4, False), (5, 4, False), (4, 4, True), (4, 4, False), (None, 9, False), (9, 9, True),
         (None, None, True), (None, None, False), (None, None, True), (7, 7, True)], key=str)
+    numbered = frame.withColumn("_row", F.lit(7))
+    assert {r["_row"] for r in drop_near_copies(numbered).collect()} == {7}
     kept = sorted(r.text for r in drop_near_copies(frame).collect())
     assert kept == sorted(["one two three", near + " end", "only without an id", "alone here", "alone there"])
 

@@ -33,7 +33,7 @@ def test_stages_keep_the_columns_and_take_no_documents(spark, data_root):
         assert stage(spark, docs, f"{data_root}/sf0.001").collect() == []
 
 
-def test_texts_stay_without_any_label_and_garbled_ones_go_with_labels(spark, workdir):
+def test_texts_stay_without_any_label_and_garbled_ones_go_whatever_their_label(spark, workdir):
     rng = random.Random(4)
     words = "the weather in this town is fine and she goes home again after a long day with other people who write letters".split()
     prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
@@ -43,5 +43,5 @@ def test_texts_stay_without_any_label_and_garbled_ones_go_with_labels(spark, wor
     docs = spark.createDataFrame([(k, t, lang, "made up", len(t or "")) for k, t, lang in rows], SCHEMA)
     kept = lambda frame: {r.doc_id for r in corpus_pipeline.keep_texts_in_a_language(spark, frame, workdir).collect()}
     assert kept(docs.where("doc_id < 60")) == {*range(30), 40}
-    assert 60 in kept(docs)
+    assert kept(docs) == {*range(30), 40}
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(30), 40, 50, 51, 60}
