@@ -20,17 +20,17 @@ from salesmart.session import scratch_dir
 
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter, and unlabelled ones far from all languages.
+    """Set every document's language to the one found in its text, and drop those in none.
 
-    The labelled documents show which languages there are and how near a text in
-    one of them is. Without any, every document that has a letter stays.
+    These are texts without a letter, and texts far from all languages, whatever
+    language they were said to be in. The labelled documents show which languages there are and
+    how near a text in one of them is. Without any, every document that has a letter stays as it is.
     """
-    has_letter = F.col("text").rlike(r"\p{L}")
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}"))
     prototypes, least_scores = learn_languages_and_bounds(docs)
     if not prototypes:
-        return docs.where(has_letter)
-    found = nearest_language("text", prototypes, least_scores)
-    return docs.where(has_letter & (F.col("lang").isNotNull() | (found["lang"] != UNDETERMINED)))
+        return with_letters
+    return with_letters.withColumn("lang", nearest_language("text", prototypes, least_scores)["lang"]).where(F.col("lang") != UNDETERMINED)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
