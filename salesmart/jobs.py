@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import approx
+from salesmart.operators.dependencies import smallest_determinants
 from salesmart.operators.relational import materialize
 from salesmart.plans import dimensions, history, landing, quality, reports, silver, star
 from salesmart.plans.stored_star import StoredStar
@@ -536,6 +537,12 @@ def unmatched_channel_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def channel_spelling_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed channels within two typing errors of each channel text that the lookup lacks."""
+    t = Tables(spark, folder)
+    return quality.channel_spelling_candidates(t.all_typed(), star.dim_channel(t.files, t.channel_rows))
+
+
 def sales_group_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return quality.sales_group_mismatch(
@@ -566,6 +573,12 @@ def volume_by_org_unit_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.volume_by_org_unit_month(Tables(spark, folder).all_typed())
 
 
+def discover_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest sets of sales attributes that determine another attribute for at least 95% of all sales."""
+    attributes = ("flavor_code", "brand", "org_unit", "sales_group", "channel", "package_code", "package_category", "package_name")
+    return smallest_determinants(Tables(spark, folder).all_typed(), attributes)
+
+
 def brand_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Flavour codes that are sold under several brand names."""
     return reports.brand_alias_candidates(Tables(spark, folder).all_typed())
@@ -616,6 +629,15 @@ def approx_distinct_brands_per_channel(spark: SparkSession, folder: str) -> Data
     return approx.approx_distinct(rows, ["channel"], "brand", rsd=0.01, name="distinct_brands")
 
 
+def distinct_brands_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct brands per channel in every month and in the year that ends with it, from stored daily sketches."""
+    sales = Tables(spark, folder).all_typed().where("channel is not null")
+    daily = _stored(spark, approx.daily_distinct(sales, ["channel"], "sale_date", "brand"), "daily_brands")
+    months = daily.select(F.trunc("sale_date", "month").alias("month")).distinct()
+    periods = months.select(F.explode(F.array(F.col("month"), F.add_months("month", -11))).alias("first_day"), F.last_day("month").alias("last_day"))
+    return approx.distinct_in_periods(daily, periods, ["channel"], "sale_date", "distinct_brands")
+
+
 def approx_amount_quantiles_by_group(spark: SparkSession, folder: str) -> DataFrame:
     totals = _totals(spark, folder)
     q = approx.approx_quantiles(totals.with_channels(totals.sales.select("channel", "amount")), ["trade_group"], "amount",

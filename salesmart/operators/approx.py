@@ -59,3 +59,27 @@ def sample_per_group(df: DataFrame, group: Sequence[str], k: int, seed: int, uni
     key = F.xxhash64(F.lit(seed), unique)
     w = Window.partitionBy(*group).orderBy(key, unique)
     return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+
+
+# Sketches of 2 ** SKETCH_BITS registers: a relative standard error of under 1%.
+SKETCH_BITS = 14
+
+
+def daily_distinct(rows: DataFrame, keys: list[str], day: str, value: str) -> DataFrame:
+    """One mergeable sketch of the distinct values per key and day: (*keys, ``day``, ``sketch``). NULLs do not count."""
+    # A sketch passes over empty texts, so every value gets a first character.
+    marked = F.concat(F.lit("="), F.col(value))
+    return rows.where(F.col(value).isNotNull()).groupBy(*keys, day).agg(F.hll_sketch_agg(marked, SKETCH_BITS).alias("sketch"))
+
+
+def distinct_in_periods(sketches: DataFrame, periods: DataFrame, keys: list[str], day: str, name: str) -> DataFrame:
+    """Estimated distinct values of each key within each period, from the daily sketches alone.
+
+    ``periods`` holds ``first_day`` and ``last_day``, both included. Keys without a value in a period are absent.
+    """
+    first, last = sketches.agg(F.min(day), F.max(day)).first()
+    held = periods.distinct().withColumns({
+        "lo": F.greatest("first_day", F.lit(first).cast("date")), "hi": F.least("last_day", F.lit(last).cast("date"))}).where("lo <= hi")
+    days = held.select("first_day", "last_day", F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias(day))
+    merged = sketches.join(days, day).groupBy(*keys, "first_day", "last_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select(*keys, "first_day", "last_day", F.hll_sketch_estimate("sketch").alias(name))

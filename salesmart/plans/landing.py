@@ -79,18 +79,6 @@ def land_sales(files: DataFrame, sales_rows: DataFrame) -> DataFrame:
     return landed_sales(rows).select("file_name", *SALES_COLUMNS)
 
 
-def quarantine_bad_sales(files: DataFrame, sales_rows: DataFrame) -> DataFrame:
-    """Rows of current sales deliveries that cannot be landed, exactly as given."""
-    rows = attach_deliveries(sales_rows, sales_deliveries(files, with_seq=False))
-    return rejected_sales(rows).select("file_name", *SALES_COLUMNS)
-
-
-def land_channels(files: DataFrame, channel_rows: DataFrame) -> DataFrame:
-    """Rows of the current channel deliveries exactly as delivered, with their file name."""
-    cur = current_deliveries(files, kind="channels").select("file_id", "file_name")
-    return channel_rows.join(cur, "file_id").select("file_name", *CHANNEL_COLUMNS)
-
-
 def clean_channels(rows: DataFrame) -> DataFrame:
     """Clean the three channel fields; case and inner spaces are kept."""
     return rows.withColumns({c: clean(F.col(c)) for c in CHANNEL_COLUMNS})

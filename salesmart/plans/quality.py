@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from salesmart.functions import clean
 from salesmart.operators.checks import duplicate_keys, key_text, orphan_summary
 from salesmart.operators.keys import ordered_ids
+from salesmart.operators.relational import materialize
+from salesmart.operators.spelling import similar_spellings
 from salesmart.plans.landing import clean_channels, landed_sales
 from salesmart.schemas import SALES_COLUMNS, TOTAL_TYPE
 from salesmart.sources.deliveries import current_deliveries, with_version_rank
@@ -176,30 +178,34 @@ def channel_snapshot_diff(files: DataFrame, channel_rows: DataFrame) -> DataFram
 def unmatched_channel_report(refined: DataFrame, channels: DataFrame) -> DataFrame:
     """Sales channel texts matching no dimension channel, with volume and a case-insensitive candidate."""
     dim = channels.select("channel")
-    unmatched = refined.join(dim, "channel", "left_anti")
-    per = unmatched.groupBy("channel").agg(
+    per = refined.groupBy("channel").agg(
         F.count(F.lit(1)).alias("sales_rows"),
         F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
         F.min("sale_date").alias("first_sale_date"),
         F.max("sale_date").alias("last_sale_date"),
-    )
+    ).join(dim, "channel", "left_anti")
     candidates = dim.groupBy(F.lower("channel").alias("_lc")).agg(F.min("channel").alias("candidate"))
     return per.join(candidates, F.lower(per["channel"]) == candidates["_lc"], "left").select(
         "channel", "sales_rows", "amount", "first_sale_date", "last_sale_date", "candidate"
     )
 
 
+def channel_spelling_candidates(refined: DataFrame, channels: DataFrame) -> DataFrame:
+    """For each sales channel text that is not listed, the listed channels within two typing errors, with its volume."""
+    sold = refined.where("channel != ''").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("sales_rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
+    unmatched = materialize(sold.join(channels, "channel", "left_anti"))
+    pairs = similar_spellings(unmatched, channels.withColumnRenamed("channel", "candidate"), "channel", "candidate")
+    return pairs.join(unmatched, "channel").select("channel", "candidate", "errors", "sales_rows", "amount")
+
+
 def sales_group_mismatch(refined: DataFrame, channels: DataFrame) -> DataFrame:
     """Sales whose feed channel group differs from the lookup's trade group for that channel."""
-    j = refined.join(channels.select("channel", "trade_group"), "channel")
-    bad = j.where(
-        F.col("sales_group").isNotNull()
-        & F.col("trade_group").isNotNull()
-        & (F.col("sales_group") != F.col("trade_group"))
-    )
-    return bad.groupBy("channel", "sales_group", "trade_group").agg(
-        F.count(F.lit(1)).alias("sales_rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount")
-    )
+    totals = refined.groupBy("channel", "sales_group").agg(
+        F.count(F.lit(1)).alias("sales_rows"), F.sum("amount").cast(TOTAL_TYPE).alias("amount"))
+    listed = totals.join(channels.select("channel", "trade_group"), "channel")
+    return listed.where(F.col("sales_group") != F.col("trade_group")).select(
+        "channel", "sales_group", "trade_group", "sales_rows", "amount")
 
 
 def check_primary_key(channel_candidates: DataFrame, refined: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Silver: typed sales with stable ids, and the keyed channel table."""
+"""Silver: typed sales with stable ids."""
 
 from __future__ import annotations
 
@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import to_amount, to_int
-from salesmart.operators.keys import delivery_row_ids, ordered_ids, string_prefix_bucket
-from salesmart.plans.landing import (
-    attach_deliveries,
-    clean_channels,
-    landed_sales,
-    sales_deliveries,
-)
+from salesmart.operators.keys import delivery_row_ids
+from salesmart.plans.landing import attach_deliveries, landed_sales, sales_deliveries
 from salesmart.schemas import INT_COLUMNS, SALES_COLUMNS, SILVER_SALES_COLUMNS
-from salesmart.sources.deliveries import current_deliveries
 
 
 def type_sales(landed: DataFrame) -> DataFrame:
@@ -76,27 +70,3 @@ def cast_loss_report(landed: DataFrame) -> DataFrame:
     return one.selectExpr(
         f"stack({len(names)}, {stacked}) as (column_name, text_rows, lost_rows, example)"
     )
-
-
-def refine_channels(files: DataFrame, channel_rows: DataFrame) -> DataFrame:
-    """Silver channels: one keyed row per clean (channel, group) of the current deliveries.
-
-    The type is the smallest clean type of the pair (NULLs ignored). Keys number
-    the pairs in code-point order, so reruns and repeated deliveries change
-    nothing.
-    """
-    cur = current_deliveries(files, kind="channels").select("file_id")
-    rows = clean_channels(channel_rows.join(cur, "file_id", "left_semi"))
-    pairs = rows.groupBy("channel", "trade_group").agg(F.min("trade_type").alias("trade_type"))
-    keyed = ordered_ids(
-        pairs,
-        [F.col("channel").asc_nulls_first(), F.col("trade_group").asc_nulls_first()],
-        string_prefix_bucket("channel"),
-        "channel_key",
-    )
-    return keyed.select(
-        F.col("channel").alias("trade_channel_description"),
-        F.col("trade_group").alias("trade_group_description"),
-        F.col("trade_type").alias("trade_type_description"),
-        "channel_key",
-    )

@@ -18,5 +18,12 @@ def reference_sql() -> dict[str, str]:
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    named = re.compile(r"\{(\w+)\}")
-    return {name: named.sub(lambda m: f"({out[m[1]]})" if m[1] in out else m[0], sql) for name, sql in sorted(out.items())}
+    return composed(dict(sorted(out.items())))
+
+
+def composed(texts: dict[str, str]) -> dict[str, str]:
+    """The queries with every ``{name}`` of another one replaced by its text, in the given order."""
+    done: dict[str, str] = dict(texts)
+    for name, sql in texts.items():
+        done[name] = re.sub(r"\{(\w+)\}", lambda m: f"({texts[m[1]]})" if m[1] in texts else m[0], sql)
+    return done

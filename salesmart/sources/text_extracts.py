@@ -184,16 +184,18 @@ def scan_strict(lines: DataFrame, key: str = "file_name") -> DataFrame:
 
 
 def load_strict(lines: DataFrame, path: str, key: str = "file_name") -> DataFrame:
-    """Write the parsed rows of accepted files to ``path``; fail with the number of rejected files.
+    """Write the parsed rows of accepted files to ``path``; fail if any file is rejected.
 
-    A rejected file writes nothing. Returns the scan report when all files
+    A rejected file writes nothing there. The names of all rejected files are written to
+    ``path`` with ``_rejected`` added, which the error gives. Returns the scan report when all files
     are accepted.
     """
     report = scan_strict(lines, key)
     accepted = report.where("accepted").select(key)
     parse_lines(lines.join(accepted, key, "left_semi"), key).write.mode("overwrite").partitionBy(key).parquet(path)
-    rejected = report.where(~F.col("accepted"))
-    total, first = rejected.agg(F.count(F.lit(1)), F.min(key)).first()
+    names = f"{path}_rejected"
+    report.where(~F.col("accepted")).write.mode("overwrite").parquet(names)
+    total, first = lines.sparkSession.read.schema(report.schema).parquet(names).agg(F.count(F.lit(1)), F.min(key)).first()
     if total:
-        raise ValueError(f"strict load rejected {total} file(s), the first by name is {first}")
+        raise ValueError(f"strict load rejected {total} file(s): {first}{' and others' * (total > 1)}, all listed in {names}")
     return report

@@ -44,3 +44,14 @@ def test_approx_distinct_within_five_percent(spark):
     df = spark.createDataFrame([("c", f"b{i % 700}") for i in range(5000)], "channel string, brand string")
     est = approx.approx_distinct(df, ["channel"], "brand", 0.01, "d").first().d
     assert math.floor(700 * 0.95) <= est <= math.ceil(700 * 1.05)
+
+
+def test_distinct_values_of_any_period_from_daily_sketches(spark):
+    rows = [("K", k % 50, f"b{k * k % 700}") for k in range(4000)] + [("L", 3, ""), ("L", 3, None), ("L", 9, "b1"), (None, 3, "b1"), ("M", 3, None)]
+    sales = spark.createDataFrame(rows, "channel string, n int, brand string").withColumn("day", F.expr("date'2020-01-01' + n"))
+    periods = spark.sql("select date'2020-01-01' + a as first_day, date'2020-01-01' + b as last_day from values (0, 49), (-900, 9000), (3, 3), (10, 20), (60, 70), (5, 4) as t(a, b)")
+    got = approx.distinct_in_periods(approx.daily_distinct(sales, ["channel"], "day", "brand"), periods, ["channel"], "day", "n").collect()
+    exact = sales.where("brand is not null").join(periods, F.expr("day between first_day and last_day")).groupBy(
+        "channel", "first_day", "last_day").agg(F.count_distinct("brand").alias("n")).collect()
+    want = {r[:3]: r.n for r in exact}
+    assert {r[:3] for r in got} == want.keys() and all(abs(r.n - want[r[:3]]) <= 0.05 * want[r[:3]] for r in got)

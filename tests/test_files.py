@@ -1,10 +1,14 @@
 """Loads from raw files; the sales and channels here are made up for the tests."""
 
 import os
+from datetime import datetime
 
-from salesmart.plans.files import enrich_from_files, load_from_files
+import pytest
+
+from salesmart.plans.files import enrich_from_files, load_from_files, load_plain_paths
 from salesmart.schemas import SALES_RAW_HEADER, string_schema
 from salesmart.sources import delimited
+from salesmart.sources.text_extracts import read_large_text, read_text_files
 
 HEADER = "\t".join(SALES_RAW_HEADER)
 
@@ -52,3 +56,43 @@ def test_a_row_of_empty_fields_is_a_row(spark, workdir):
     got = delimited.read_delimited(spark, workdir + "/t.tsv", string_schema(["A", "$ B"]), sep="\t").collect()
     assert sorted(map(str, (tuple(r) for r in got))) == sorted(map(str, [
         ("1", "2", "t.tsv"), (None, None, "t.tsv"), (" ", None, "t.tsv"), ("3", None, "t.tsv")]))
+
+
+def test_two_files_of_any_name_are_loaded_once_and_replaced_when_they_change(spark, workdir):
+    sales, channels = f"{workdir}/a file", f"{workdir}/another.txt"
+
+    def load(hour, *rows):
+        with open(sales, "w") as file:
+            file.write("\n".join([HEADER, *rows]))
+        with open(channels, "w") as file:
+            file.write("a,b,c\nK,G,T\n")
+        got = load_plain_paths(spark, sales, channels, datetime(2020, 2, 1, hour), f"{workdir}/warehouse", "two_sales", "two_channels")
+        return sorted((r.id, str(r.sale_date), str(r.amount)) for r in got.collect())
+
+    first = load(1, _sale("1/1/2020", "K", "1.00"), _sale("1/2/2020", "K", "2.00"), _sale("1/2/2020", "K", "2.00"), _sale("never", "K", "3.00"))
+    assert [r[1:] for r in first] == [("2020-01-01", "1.00"), ("2020-01-02", "2.00"), ("2020-01-02", "2.00")]
+    assert load(2, _sale("never", "K", "3.00"), _sale("1/2/2020", "K", "2.00"), _sale("1/1/2020", "K", "1.00"), _sale("1/2/2020", "K", "2.00")) == first
+    assert [r[1:] for r in load(3, _sale("1/2/2020", "K", "5.00"))] == [("2020-01-02", "5.00")]
+    assert [r.trade_group_description for r in spark.table("two_channels").collect()] == ["G"]
+
+
+def test_files_read_in_parts_give_the_same_lines(spark, workdir):
+    lines = ["header", "", "é" * 40, 'a\t"b', 'c"\r', " ", *(f"line {k}" for k in range(60)), "last"]
+    for name, end in (("a.tsv", "\n"), ("b.tsv", "")):
+        with open(f"{workdir}/{name}", "w", newline="") as file:
+            file.write("\n".join(lines) + end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        parts = read_large_text(spark, workdir)
+        got = sorted(map(tuple, parts.collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(name, k, line) for name in ("a.tsv", "b.tsv") for k, line in enumerate(lines, 1)]
+    assert got == sorted(map(tuple, read_text_files(spark, workdir).collect()))
+
+
+def test_file_in_a_folder_of_another_name_is_not_passed_over(spark, workdir):
+    _put(workdir, "raw/sales-2020-01-02T063000.000000-1", "a.tsv", [HEADER])
+    _put(workdir, "raw/new", "b.tsv", [HEADER])
+    with pytest.raises(ValueError, match="1 file.*new/b.tsv"):
+        load_from_files(spark, f"{workdir}/raw", f"{workdir}/warehouse", "passed_sales", "passed_channels")

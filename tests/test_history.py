@@ -4,9 +4,12 @@ import datetime
 from collections import Counter
 from decimal import Decimal
 
-from salesmart.plans.history import channel_listings, monthly_restatements
+from pyspark.sql import functions as F
+
+from salesmart.plans.history import changes_of, channel_listings, monthly_restatements, sales_changes, write_changes
 from salesmart.plans.quality import late_rows_by_day, layer_totals
 from salesmart.plans.reports import brand_alias_candidates, volume_by_org_unit_month
+from salesmart.schemas import SALES_COLUMNS
 
 FILES = "file_id long, file_name string, kind string, form string, extract_date date, received_at timestamp"
 
@@ -67,3 +70,16 @@ def test_layer_totals_show_a_lost_row(spark):
     raw = stored.selectExpr("string(amount) as amount")
     totals = layer_totals({"input": raw, "landing": stored, "silver": stored.where("amount < 2")})
     assert same_rows(totals, [("input", 2, None), ("landing", 2, Decimal(3)), ("silver", 1, Decimal(1))])
+
+
+def test_change_feed_sums_to_what_is_held_and_reads_by_delivery(spark, workdir):
+    log = [(1, "A", 1), (2, "B", 1), (3, "A", 2), (4, "A", 3)]
+    files = spark.createDataFrame([(k, name, "sales", datetime.datetime(2020, 1, date, k)) for k, name, date in log],
+                                  "file_id long, file_name string, kind string, received_at timestamp")
+    held = {1: ["x", "x", "y"], 2: ["x"], 3: ["x", "x", "y"], 4: ["x", None]}  # the third delivery changes nothing
+    typed = spark.createDataFrame([(k, b) for k, brands in held.items() for b in brands], "file_id long, brand string").withColumns(
+        {c: F.lit(None).cast("date" if c == "sale_date" else "string") for c in SALES_COLUMNS if c != "brand"})
+    write_changes(sales_changes(files, typed), f"{workdir}/feed")
+    feed = spark.read.parquet(f"{workdir}/feed")
+    by_delivery = {r.file_id: {c.brand: c.change for c in changes_of(feed, r).collect()} for r in files.collect()}
+    assert by_delivery == {1: {"x": 2, "y": 1}, 2: {"x": 1}, 3: {}, 4: {"x": -1, "y": -1, None: 1}}
