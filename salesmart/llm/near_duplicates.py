@@ -9,9 +9,12 @@ Documents that agree on all registers of a band meet in a bin. In small bins
 every pair becomes a candidate: its similarity is estimated from the registers,
 and pairs that can reach the threshold are compared on their full shingle sets.
 Large bins hold groups of near copies or passages that many documents share.
-They are compared exactly in blocks of bounded size, which give only as many
-links as it takes to join what belongs together, so no bin makes a number of
-rows that grows with the square of its size.
+Their members are first compared in blocks of bounded size, each document in one
+block, with a few members that share most bins standing in every block. That
+joins nearly all of a group of near copies. Only members outside the largest
+group of their bin are then compared with the whole bin. So the rows compared
+grow with the size of a group of near copies; they grow with the square of a
+bin only where many of its members are unlike each other.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -34,6 +37,7 @@ MANTISSA_BITS = 10
 BAND = 5  # registers that agree; at a similarity of 0.75, one in a million pairs shares none of the 51 bands
 SMALL_BIN = 12
 BLOCK = 256
+HUBS = 16  # members of a large bin that stand in all of its blocks
 # How far an estimate may lie below the threshold: over five standard deviations.
 ESTIMATE_MARGIN = 0.15
 BROADCAST_IDS = 2_000_000  # 8 bytes each
@@ -145,9 +149,11 @@ def _groups(rows: DataFrame, row: str, id: str, text: str, shingle_words: int, p
     texts.join(needed, "doc", "left_semi").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     links = _checked_pairs(pairs, texts, shingle_words, percent) \
-        .unionByName(_links_of_large_bins(large, texts, shingle_words, percent))
-
+        .unionByName(_linked(_blocks_with_hubs(large), texts, shingle_words, percent))
     groups = connected_components(links)
+    links = _linked(_blocks_across_groups(large, groups), texts, shingle_words, percent)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
     own = distinct.select(F.col("doc").alias("node"), F.struct("no_id", "id", "doc").alias("own"))
     least = groups.join(own, "node").groupBy("component").agg(F.min("own").alias("least"))
     groups = groups.join(least, "component").select("node", "least")
@@ -212,17 +218,46 @@ def _checked_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, perce
     return both.where(linked("text_a", "text_b")).select("a", "b")
 
 
-def _links_of_large_bins(bins: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links that join all members of a large bin which reach the threshold, directly or through others.
+def _blocks_with_hubs(large: DataFrame) -> DataFrame:
+    """Every member of large bins in one block of its largest bin: (bin, block, far, doc).
 
-    A bin is dealt into blocks, and every two blocks are compared in one group
-    of at most about twice BLOCK documents.
+    The members of a bin that share the most large bins stand in all of its blocks.
     """
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("doc"), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
-    dealt = bins.select("bin", "doc", own.alias("own"), other).select(
-        "bin", "doc", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    of_doc = Window.partitionBy("doc")
+    members = large.select(
+        "bin", "doc", F.ceil(F.col("members") / BLOCK).alias("blocks"), F.count("*").over(of_doc).alias("shared"),
+        F.max(F.struct("members", "bin")).over(of_doc)["bin"].alias("largest"))
+    own = members.where("bin = largest").select("bin", F.pmod(F.xxhash64("doc"), "blocks").alias("block"), "doc")
+    by_shared = Window.partitionBy("bin").orderBy(F.desc("shared"), "doc")
+    hubs = members.withColumn("place", F.row_number().over(by_shared)).where(F.col("place") <= HUBS)
+    hubs = hubs.select("bin", F.explode(_numbers("blocks")).alias("block"), "doc")
+    hubs = hubs.join(own.select("bin", "block").distinct(), ["bin", "block"], "left_semi")
+    return own.unionByName(hubs).distinct().withColumn("far", F.lit(0).cast("long"))
+
+
+def _blocks_across_groups(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members outside the largest group of their bin in blocks with all of its members: (bin, block, far, doc)."""
+    members = large.join(groups, large["doc"] == groups["node"], "left").select(
+        "bin", "doc", F.coalesce("component", "doc").alias("component"))
+    sizes = members.groupBy("bin", "component").agg(F.count("*").alias("size"))
+    split = sizes.groupBy("bin").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("members")) \
+        .where("main.size < members").select(
+            "bin", F.col("main.component").alias("main"), F.ceil(F.col("members") / BLOCK).alias("blocks"),
+            F.ceil((F.col("members") - F.col("main.size")) / BLOCK).alias("far_blocks"))
+    members = members.join(split, "bin")
+    block, far = F.pmod(F.xxhash64("doc"), "blocks"), F.pmod(F.xxhash64("doc"), "far_blocks")
+    everyone = members.select("bin", block.alias("block"), F.explode(_numbers("far_blocks")).alias("far"), "doc")
+    outside = members.where("component != main").select("bin", F.explode(_numbers("blocks")).alias("block"), far.alias("far"), "doc")
+    return everyone.unionByName(outside).distinct()
+
+
+def _numbers(count: str) -> Column:
+    """The numbers from 0 to below a column's value, which is at least 1."""
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _linked(blocks: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links that join all documents of a block which reach the threshold, directly or through others."""
 
     def compare(group: pa.Table) -> pa.Table:
         docs = group.column("doc").to_numpy()
@@ -230,7 +265,7 @@ def _links_of_large_bins(bins: DataFrame, texts: DataFrame, shingle_words: int,
         links = spanning_links(sets, percent)
         return pa.table({"a": docs[links[:, 0]], "b": docs[links[:, 1]]})
 
-    grouped = dealt.join(texts, "doc").select("bin", "low", "high", "doc", "text").groupBy("bin", "low", "high")
+    grouped = blocks.join(texts, "doc").select("bin", "block", "far", "doc", "text").groupBy("bin", "block", "far")
     return grouped.applyInArrow(compare, "a long, b long")
 
 

@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salesmart.llm import jobs
+from salesmart.llm import near_duplicates as near_module
 from salesmart.llm.components import connected_components
 from salesmart.llm.near_duplicates import (
     drop_near_copies,
@@ -62,6 +63,37 @@ def test_made_up_groups_equal_the_comparison_of_all_pairs(spark):
     check(near_duplicates(frame.selectExpr("*", "1 as size", "2 as content", "3 as component")), texts)
 
 
+def test_large_groups_are_compared_through_few_members(spark, monkeypatch):
+    monkeypatch.setattr(near_module, "BLOCK", 8)
+    monkeypatch.setattr(near_module, "HUBS", 2)
+    rng = random.Random(8)
+    passage = [f"word{k}" for k in range(80)]
+    texts = {}
+    for k in range(300):  # near copies, up to far ones that are linked only through others or not at all
+        copy = list(passage)
+        for at in rng.sample(range(80), rng.choice((0, 1, 1, 2, 2, 3, 5))):
+            copy[at] = f"other{rng.random()}"
+        texts[k] = " ".join(copy)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    check(near_duplicates(frame), texts)
+
+
+def test_blocks_grow_with_a_group_and_lose_no_pair_across_groups(spark, monkeypatch):
+    monkeypatch.setattr(near_module, "BLOCK", 10)
+    one_group = [(bin, 1000, doc) for bin in range(3) for doc in range(1000)]
+    large = spark.createDataFrame(one_group, "bin long, members long, doc long")
+    assert near_module._blocks_with_hubs(large).count() <= 1000 + 100 * near_module.HUBS
+    groups = spark.createDataFrame([(doc, 0) for doc in range(1000)], "node long, component long")
+    assert near_module._blocks_across_groups(large, groups).count() == 0
+    most = groups.where("node < 960")
+    blocks = {}
+    for r in near_module._blocks_across_groups(large.where("bin = 0"), most).collect():
+        blocks.setdefault((r.block, r.far), set()).add(r.doc)
+    met = {(a, b) for docs in blocks.values() for a in docs if a >= 960 for b in docs}
+    assert met == {(a, b) for a in range(960, 1000) for b in range(1000)}
+    assert max(map(len, blocks.values())) < 60
+
+
 def test_null_and_repeated_ids(spark):
     near = " ".join(f"word{k}" for k in range(60))
     rows = [(None, "one two three"), (5, "one two three"), (4, "one two three"), (4, "one two three"), (None, near), (9, near + " end"),
