@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.llm.samples import sample_rows
+
 DIMENSIONS = 1024
 SYMBOLS = 128  # 0 stands for what is between words; letters of one alphabet get different numbers
 KEPT_TRIPLES = 60_000
@@ -95,7 +97,8 @@ def learn_languages(
     """Prototype vectors of the languages of labelled texts.
 
     Learns from at most ``sample_per_language`` texts of each language, those
-    whose ids have the smallest hashes. Rows with a NULL language are ignored.
+    whose ids and texts have the smallest hashes. Repeated rows count once, and
+    rows with a NULL language are ignored.
     """
     return learn_languages_and_bounds(labelled, id, text, lang, sample_per_language)[0]
 
@@ -106,8 +109,9 @@ def learn_languages_and_bounds(
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Prototypes as ``learn_languages`` gives them, and the least score of a text in a language by size class."""
     rows = labelled.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = rows.where("lang is not null").select("id", "lang") \
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "id", "text")
+    # Twice as many are offered, so that enough are left whatever the hashes are.
+    chosen = sample_rows(rows, 2 * sample_per_language, by="lang") \
         .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= sample_per_language)
 
     def prototype(group: pa.Table) -> pa.Table:
@@ -121,9 +125,8 @@ def learn_languages_and_bounds(
             "lang": group.column("lang")[:1], "vector": pa.array([total.tolist()], pa.list_(pa.float64())),
             "sizes": pa.array([sizes], pa.list_(pa.int32())), "scores": pa.array([scores], pa.list_(pa.float64()))})
 
-    chosen = rows.select("id", "text").join(sample.select("id", "lang"), "id")
     schema = "lang string, vector array<double>, sizes array<int>, scores array<double>"
-    found = sorted(chosen.groupBy("lang").applyInArrow(prototype, schema).collect())
+    found = sorted(chosen.select("lang", "text").groupBy("lang").applyInArrow(prototype, schema).collect())
     prototypes = {r.lang: np.array(r.vector) / np.linalg.norm(r.vector) for r in found if r.vector}
     sizes, scores = (np.array([x for r in found for x in r[k]]) for k in ("sizes", "scores"))
     return prototypes, _least_scores(sizes, scores)

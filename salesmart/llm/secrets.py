@@ -21,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.samples import sample_rows
+from salesmart.operators.relational import stored
+
 ASSIGNED = re.compile(
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -40,6 +43,7 @@ KEPT_TOKENS = 200_000
 GAP = 3  # places without a token between texts, as many as features look back
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_WINDOWS = 6_000
+SAMPLE_TASKS = 32
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -234,11 +238,12 @@ def learn_secrets(
 ) -> SecretTagger:
     """Train the field on what the patterns find in a sample of texts.
 
-    Takes the ``sample_documents`` texts whose ids have the smallest hashes, and
-    of their windows at most ``sample_windows``, those with a secret first.
+    Takes about ``sample_documents`` texts, those that have the smallest hashes
+    with their ids, and of their windows at most ``sample_windows``, those with a
+    secret first. Repeated rows count once.
     """
-    rows = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    chosen = rows.select("id").orderBy(F.xxhash64("id"), "id").limit(sample_documents)
+    rows = documents.select(F.lit(0).alias("all"), F.col(id).alias("id"), F.col(text).alias("text"))
+    chosen = sample_rows(rows, sample_documents, by="all")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,10 +254,14 @@ def learn_secrets(
                 yield pa.record_batch([pa.array(plain, pa.bool_()), pa.array(used, pa.binary()), pa.array(tags, pa.binary())],
                                       ["plain", "used", "tags"])
 
-    found = rows.join(F.broadcast(chosen), "id").select("text").mapInArrow(
-        examples, "plain boolean, used binary, tags binary").orderBy("plain", F.xxhash64("used"), "used").limit(sample_windows)
+    # Few bytes but much work, so the texts are dealt over several tasks.
+    dealt = chosen.select("text").repartition(SAMPLE_TASKS, F.xxhash64("text"))
+    found = dealt.mapInArrow(examples, "plain boolean, used binary, tags binary")
+    # Stored first, as collecting them at once would send so many from every task.
+    found = stored(found.orderBy("plain", F.xxhash64("used"), "used").limit(sample_windows), "windows")
     return SecretTagger.train([
-        (np.frombuffer(r.used, np.uint16).reshape(-1, 8), np.frombuffer(r.tags, np.int8).astype(int)) for r in found.collect()])
+        (np.frombuffer(r.used, np.uint16).reshape(-1, 8), np.frombuffer(r.tags, np.int8).astype(int))
+        for r in found.orderBy("plain", F.xxhash64("used"), "used").collect()])
 
 
 def _examples(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
