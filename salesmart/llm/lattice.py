@@ -7,8 +7,13 @@ Single bytes are always pieces, so every text has a likelihood above zero.
 
 No piece reaches over the border between two words. The sum for a text is
 therefore the product of the sums for its words, and every distinct word is
-worked out once. A model of whole words, counted in the training texts, gives a second
-score to compare with.
+worked out once.
+
+The vocabulary knows nothing of the words that a corpus repeats, so its
+probability of a word is the prior of what the training texts show: as many
+words as they hold distinct ones are added to their counts, spread by that prior
+(Witten-Bell smoothing). A word that they lack is judged by its pieces alone. A model that adds one
+to each count gives a second score to compare with.
 """
 
 from __future__ import annotations
@@ -97,13 +102,13 @@ def score_texts(
 ) -> DataFrame:
     """Log10 probabilities of every whole text under two models.
 
-    The word model learns from the rows where ``is_training`` is true; the subword model is ``vocabulary``.
+    Words are counted in the rows where ``is_training`` is true; ``vocabulary`` weights the pieces of words.
 
     Tokens are runs without white space, with A-Z in lower case, and one end per
     text. Returns ``id``, ``is_training``, ``n_tokens``, ``n_known`` (tokens that
     the training texts hold), ``train_tokens``, ``base_score`` (a model of whole
-    words with one added to each count) and ``score`` (the subword model, over
-    the same tokens). A NULL
+    words with one added to each count) and ``score`` (the counts with the subword
+    model as their prior, over the same tokens). Without training texts ``score`` is the subword model's alone. A NULL
     or empty text is an end alone. ``id`` must be unique; other columns are ignored.
     """
     spark = documents.sparkSession
@@ -122,8 +127,12 @@ def score_texts(
 
     whole = math.log10(tokens + kinds + 1)
     base = lambda times: F.log10(times + 1) - whole
-    end_score = Lattice(vocabulary).end / LN10
-    scores = spark.read.parquet(f"{folder}/scores").select("word", "times", base(F.col("times")).alias("base"), F.col("pieces").alias("score"))
+    added = max(kinds, 1)  # words that the prior adds to the counts
+    # A word of many bytes has a prior too small for a double, so a word without a count is worked out in logarithms.
+    learned = lambda times, prior: F.when(times > 0, F.log10(times + added * F.pow(F.lit(10.0), prior))).otherwise(
+        prior + math.log10(added)) - math.log10(tokens + added)
+    end_score = learned(F.lit(ends), F.lit(Lattice(vocabulary).end / LN10))
+    scores = spark.read.parquet(f"{folder}/scores").select("word", "times", base(F.col("times")).alias("base"), learned(F.col("times"), F.col("pieces")).alias("score"))
     frequent = {bytes(r.word): (r.base, r.score) for r in scores.where(F.col("times") * FREQUENT >= tokens)
                 .where("times > 0").select("word", "base", "score").collect()}
     parts = rows.mapInArrow(

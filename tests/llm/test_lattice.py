@@ -25,13 +25,31 @@ def log10_of_all_segmentations(text):
     return math.log10(sum(math.prod(math.exp(WEIGHTS[p]) / total for p in [*way, lattice.END]) for way in ways))
 
 
+def log10_learned(text, training):
+    """Log10 probability of a text whose words are counted in training texts, with all segmentations as the prior."""
+    counts = Counter(w for t in training for w in [*t.split(), None])
+    end = log10_of_all_segmentations(b"")
+    prior = lambda w: 10 ** (end if w is None else log10_of_all_segmentations(f" {w}".encode()) - end)
+    share = lambda w: (counts[w] + len(counts) * prior(w)) / (counts.total() + len(counts))
+    return sum(math.log10(share(w)) for w in [*text.split(), None])
+
+
 def test_scores_sum_over_all_segmentations_of_whole_texts(spark, monkeypatch):
     texts = {1: "abba a", 2: "ab ab aab", 3: "", 4: "b\u00e9 ab", 5: "ba ba", 6: "a b a b a"}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     for frequent in (lattice.FREQUENT, 1):  # scored where the texts are read, or by a join
         monkeypatch.setattr(lattice, "FREQUENT", frequent)
         got = {r.doc_id: r.score for r in lattice.score_texts(frame, WEIGHTS, F.col("doc_id") < 4).collect()}
-        assert got == pytest.approx({k: log10_of_all_segmentations("".join(f" {w}" for w in t.split()).encode()) for k, t in texts.items()})
+        assert got == pytest.approx({k: log10_learned(t, [texts[n] for n in (1, 2, 3)]) for k, t in texts.items()})
+        unlearned = {r.doc_id: r.score for r in lattice.score_texts(frame, WEIGHTS, F.lit(False)).collect()}
+        assert unlearned == pytest.approx({k: log10_of_all_segmentations("".join(f" {w}" for w in t.split()).encode()) for k, t in texts.items()})
+
+
+def test_unseen_texts_of_a_known_corpus_are_likely(spark):
+    texts = [(k, " ".join(f"zq{(k * j) % 23}xv" for j in range(1, 40))) for k in range(1, 60)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    got = lattice.score_texts(frame, WEIGHTS, F.col("doc_id") < 50).where("not is_training").collect()
+    assert len(got) == 10 and all(r.score > 1.05 * r.base_score for r in got)
 
 
 def expected_rows(rows, folds=7):
