@@ -46,10 +46,13 @@ def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows, creating the dataset if absent. Rerunning appends them again."""
+def append(df: DataFrame, path: str, partition_by: Sequence[str] = (), gathered: bool = False) -> None:
+    """Append rows, creating the dataset if absent. Rerunning appends them again.
+
+    ``gathered`` says that the rows of a partition lie together already, which spares a shuffle.
+    """
     finish_compaction(df.sparkSession, path)
-    if partition_by:
+    if partition_by and not gathered:
         df = df.hint("rebalance", *partition_by)
     w = df.write.mode("append")
     if partition_by:
@@ -57,15 +60,16 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], gathered: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; every other partition is kept.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by about one task (few files), while adaptive execution still
-    splits a partition that holds far more rows than the rest.
+    splits a partition that holds far more rows than the rest. Rows that are
+    ``gathered`` lie together by partition already and are written as they are.
     """
     (
-        df.hint("rebalance", *partition_by).write.mode("overwrite")
+        (df if gathered else df.hint("rebalance", *partition_by)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -85,9 +89,9 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
         empty.write.mode("overwrite").parquet(sub)
 
 
-def replace_days(df: DataFrame, path: str, schema: T.StructType, maybe_empty: Sequence[date]) -> None:
+def replace_days(df: DataFrame, path: str, schema: T.StructType, maybe_empty: Sequence[date], gathered: bool = False) -> None:
     """Replace the ``sale_date`` partitions present in ``df``, and empty those of ``maybe_empty`` that it lacks."""
-    replace_partitions(df, path, ["sale_date"])
+    replace_partitions(df, path, ["sale_date"], gathered)
     if maybe_empty:
         left = {r.sale_date for r in df.where(F.col("sale_date").isin(maybe_empty)).select("sale_date").distinct().collect()}
         empty_partitions(df.sparkSession, path, schema, [{"sale_date": day} for day in maybe_empty if day not in left])

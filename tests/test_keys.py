@@ -35,3 +35,17 @@ def test_dedup_keeps_smallest_whole_row(spark):
                                 (None, None, "A")], "c string, g string, t string")
     got = sorted((tuple(r) for r in dedup_by_key(df, ["c", "g"]).collect()), key=str)
     assert got == sorted([("K", "G", "T1"), ("K", "H", "T1"), (None, None, "A")], key=str)
+
+
+def test_row_ids_take_no_join_and_keep_the_rows_of_a_value_together(spark):
+    rows = spark.createDataFrame([(k % 3, f"d{k % 5}", f"x{k % 7}") for k in range(60)], "seq long, day string, code string")
+    numbered = delivery_row_ids(rows, "seq", ["day", "code"])
+    assert "Join" not in numbered._jdf.queryExecution().executedPlan().toString()
+    tasks = numbered.select("day", F.spark_partition_id().alias("task")).distinct().groupBy("day").count()
+    assert {r["count"] for r in tasks.collect()} == {1}
+    found = sorted((r.id, r.day, r.code) for r in numbered.collect())
+    wanted = sorted((k % 3, f"d{k % 5}", f"x{k % 7}") for k in range(60))
+    place = {seq: 0 for seq in range(3)}
+    for (id, day, code), (seq, *content) in zip(found, wanted):
+        assert (id, [day, code]) == ((seq << 32) + place[seq], content)
+        place[seq] += 1
