@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled texts of each kind that are learned from, about so many however large the corpus is.
-SAMPLE_PER_LABEL = 4000
-PAIRS = 40_000
+from salesmart.operators.relational import stored
+
+# Texts of the more frequent label in a group that is compared at once, and the least number of the other.
+PER_GROUP = 1000
+RARE = 100
 RIDGE = 0.01
 GOOD = 0.7  # score of a text on the border
 
@@ -59,25 +61,30 @@ class Ranking:
 
 
 def fit_ranking(good: np.ndarray, poor: np.ndarray, share_of_poor: float) -> Ranking:
-    """Weights under which good texts score above poor ones, and the border that leaves ``share_of_poor`` below it."""
+    """Weights under which good texts score above poor ones, and the border that leaves ``share_of_poor`` below it.
+
+    Every good text is compared with every poor one.
+    """
     if not len(good) or not len(poor):
         return Ranking()
-    rng = np.random.default_rng(5)
     both = np.r_[good, poor].astype(np.float64)
     spread = both.std(axis=0) + 1e-3
-    differences = (good[rng.integers(len(good), size=PAIRS)] - poor[rng.integers(len(poor), size=PAIRS)]) / spread
+    above, under = good / spread, poor / spread
+    pairs = len(good) * len(poor)
     weights = np.zeros(both.shape[1])
     for _ in range(25):
-        missed = 1 / (1 + np.exp(np.clip(differences @ weights, -500, 500)))
-        slope = differences.T @ missed / PAIRS - RIDGE * weights
-        curve = (differences.T * (missed * (1 - missed))) @ differences / PAIRS + RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+        missed = 1 / (1 + np.exp(np.clip((above @ weights)[:, None] - under @ weights, -500, 500)))
+        slope = (missed.sum(axis=1) @ above - missed.sum(axis=0) @ under) / pairs - RIDGE * weights
+        unsure = missed * (1 - missed)
+        across = above.T @ unsure @ under
+        curve = (above.T * unsure.sum(axis=1)) @ above + (under.T * unsure.sum(axis=0)) @ under - across - across.T
+        step = np.linalg.solve(curve / pairs + RIDGE * np.eye(len(weights)), slope)
         weights += step
         if np.abs(step).max() < 1e-6:
             break
     weights /= spread
     scores = both @ weights
-    # Each kind counts by its share among all labelled texts, however many of them were sampled.
+    # Each kind counts by its share among all labelled texts, however many of them are here.
     weight = np.r_[np.full(len(good), (1 - share_of_poor) / len(good)), np.full(len(poor), share_of_poor / len(poor))]
     order = np.argsort(scores)
     below = int(np.searchsorted(np.cumsum(weight[order]), share_of_poor - 1e-9)) + 1
@@ -87,35 +94,47 @@ def fit_ranking(good: np.ndarray, poor: np.ndarray, share_of_poor: float) -> Ran
 
 def learn_quality(
     documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality",
-    sample_per_label: int = SAMPLE_PER_LABEL,
+    per_group: int = PER_GROUP,
 ) -> Ranking:
-    """Learn from texts with label 1 (good) and 0 (poor).
+    """Learn from all texts with label 1 (good) and 0 (poor).
 
-    About ``sample_per_label`` ids of each label are drawn by their hash, after
-    all are counted. Ids that are NULL, that have both labels, or whose text is
+    The texts are dealt by the hash of their ids into groups with about ``per_group`` texts of the more
+    frequent label. Each group gives a ranking from all its pairs, and the result is their mean. Texts of
+    a rare label go to several groups, so that each has enough of them. Ids that are NULL, that have both labels, or whose text is
     NULL teach nothing; a repeated id counts once. Without texts of both labels
     every score is 0.5.
     """
     known = labels.where(F.col(id).isNotNull() & F.col(label).isin(0, 1)).groupBy(F.col(id).alias("id")).agg(
         F.min(label).alias("label"), F.max(label).alias("_other")).where("label = _other").drop("_other")
-    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    drawn = F.lit(False)
-    for kind, count in counts.items():
-        share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * min(1, sample_per_label / count))
-        drawn |= (F.col("label") == kind) & share
-    texts = documents.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text")).dropna()
-    sample = texts.join(F.broadcast(known.where(drawn)), "id")  # at most about two samples
 
     @F.arrow_udf("binary")
     def described(texts: pa.Array) -> pa.Array:
         return pa.array([features(t.as_py()).tobytes() for t in texts], pa.binary())
 
-    found = sample.select("id", "label", described("text").alias("features")).groupBy("id", "label").agg(
-        F.min("features").alias("features")).orderBy("id").collect()
-    width = len(features(b""))
-    by_label = [np.frombuffer(b"".join(r.features for r in found if r.label == kind), np.float32).reshape(-1, width)
-                for kind in (1, 0)]
-    return fit_ranking(*by_label, counts.get(0, 0) / max(sum(counts.values()), 1))
+    # Described before they are joined, since the features are much smaller than the texts.
+    texts = documents.select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text")).dropna()
+    found = stored(texts.select("id", described("text").alias("features")).join(known, "id").groupBy("id", "label").agg(
+        F.min("features").alias("features")), "described_texts")
+    counts = {r.label: r["count"] for r in found.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return Ranking()
+    groups = -(-max(counts.values()) // per_group)
+    copies = {kind: min(groups, -(-groups * min(RARE, per_group) // count)) for kind, count in counts.items()}
+    share_of_poor, width = counts[0] / sum(counts.values()), len(features(b""))
+
+    def ranked(group: pa.Table) -> pa.Table:
+        rows = sorted(zip(*(group.column(c).to_pylist() for c in ("label", "id", "features"))))
+        good, poor = (np.frombuffer(b"".join(f for k, _, f in rows if k == kind), np.float32).reshape(-1, width) for kind in (1, 0))
+        ranking = fit_ranking(good, poor, share_of_poor)
+        numbers = [] if ranking.weights is None else [ranking.border, *ranking.weights]
+        return pa.table({"place": pa.array(range(len(numbers)), pa.int32()), "number": pa.array(numbers, pa.float64())})
+
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1]).otherwise(copies[0]) - 1))
+    dealt = found.select("*", copy.alias("copy")).withColumn("group", (F.pmod(F.xxhash64("id"), F.lit(groups)) + F.col("copy")) % groups)
+    means = dealt.select("group", "id", "label", "features").groupBy("group").applyInArrow(ranked, "place int, number double").groupBy(
+        "place").agg(F.avg("number").alias("number")).orderBy("place").collect()
+    border, *weights = (round(r.number, 9) for r in means)  # sums depend on the order of rows in the last digits
+    return Ranking(np.array(weights), border)
 
 
 def quality_score(text: Column | str, ranking: Ranking) -> Column:

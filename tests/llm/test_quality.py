@@ -48,9 +48,19 @@ def test_odd_texts_and_labels(spark):
 
 
 def test_sample_is_bounded(spark, monkeypatch):
-    seen = []
-    monkeypatch.setattr(quality, "fit_ranking", lambda good, poor, share: seen.append((len(good), len(poor), share)))
+    """What is compared at once is bounded, and every labelled text is learned from."""
+    monkeypatch.setattr(quality, "fit_ranking", lambda good, poor, share: quality.Ranking(np.array([len(good), len(poor)]), share))
     rows = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"), (F.col("id") % 4 > 0).cast("int").alias("quality"))
-    quality.learn_quality(rows.drop("quality"), rows.drop("text"), sample_per_label=200)
-    good, poor, share = seen[0]
-    assert 120 < good < 280 and 120 < poor < 280 and share == 0.25
+    found = quality.learn_quality(rows.drop("quality"), rows.drop("text"), per_group=200)
+    groups = 30
+    assert np.allclose(found.weights * groups, [6000, 2 * 2000]) and found.border == 0.25
+
+
+def test_few_texts_of_a_label_reach_every_group(spark):
+    """A label that only three texts in 900 have; the texts are made up for the test."""
+    texts = spark.range(900).selectExpr(
+        "id as doc_id", "if(id < 3, repeat('$$ ## ', 9), concat('Word number ', id, ' stands here. And so on.')) as text")
+    marks = texts.selectExpr("doc_id", "int(doc_id >= 3) as quality")
+    ranking = quality.learn_quality(texts, marks, per_group=100)
+    right = texts.select((quality.quality_score("text", ranking) >= quality.GOOD).eqNullSafe(F.col("doc_id") >= 3)).distinct().collect()
+    assert right == [(True,)]
