@@ -180,7 +180,8 @@ def nearest_language(
         languages, scores = zip(*found) if found else ((), ())
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return nearest(text)
+    # Optimization copies a deterministic call into the filters on its result, and every text would be compared twice.
+    return nearest.asNondeterministic()(text)
 
 
 def identify_language(

@@ -45,3 +45,9 @@ def test_texts_stay_without_any_label_and_garbled_ones_go_whatever_their_label(s
     assert kept(docs.where("doc_id < 60")) == {*range(30), 40}
     assert kept(docs) == {*range(30), 40}
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(30), 40, 50, 51, 60}
+
+
+def test_every_text_is_compared_with_the_languages_once(spark, workdir):
+    docs = spark.createDataFrame([(k, f"the weather is fine in town {k}", "en", "made up", 30) for k in range(9)], SCHEMA)
+    plan = corpus_pipeline.keep_texts_in_a_language(spark, docs, workdir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
