@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from salesmart.operators import dependencies
 from salesmart.operators.dependencies import smallest_determinants
 
 
@@ -27,3 +28,13 @@ def test_sets_equal_those_of_a_full_search(spark):
     frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
     assert len(found) > 3 and {tuple(r) for r in smallest_determinants(frame, columns).collect()} == found
     assert smallest_determinants(frame.where("false"), columns).collect() == []
+
+
+def test_no_set_is_counted_for_a_target_that_all_others_leave_open(spark, monkeypatch):
+    rng = random.Random(3)
+    frame = spark.createDataFrame([tuple(rng.choice("xy") for _ in range(5)) for _ in range(500)], "a string, b string, c string, d string, e string")
+    sizes, count = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "_exceptions", lambda coded, columns, tried, *rest: (
+        sizes.extend(len(by) for by, _ in tried), count(coded, columns, tried, *rest))[1])
+    assert smallest_determinants(frame, list("abcde")).collect() == []
+    assert set(sizes) == {1, 4}
