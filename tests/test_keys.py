@@ -1,7 +1,11 @@
+import datetime
+
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import delivery_row_ids, ordered_ids, string_prefix_bucket
 from salesmart.operators.relational import dedup_by_key
+from salesmart.plans.silver import with_row_ids
+from salesmart.schemas import SALES_COLUMNS
 
 
 def test_ordered_ids_are_dense_and_ordered(spark):
@@ -49,3 +53,17 @@ def test_row_ids_take_no_join_and_keep_the_rows_of_a_value_together(spark):
     for (id, day, code), (seq, *content) in zip(found, wanted):
         assert (id, [day, code]) == ((seq << 32) + place[seq], content)
         place[seq] += 1
+
+
+def test_clean_texts_are_shuffled_as_one_and_numbered_in_the_order_of_all(spark):
+    day, texts = datetime.date(2020, 1, 2), [None, "", "a", "a b", "ab"]
+    rows = [(5, day, a, b, *[None] * 9, c) for c in ("", None) for b in reversed(texts) for a in reversed(texts)]
+    landed = spark.createDataFrame(rows, "delivery_seq long, sale_date date, " + ", ".join(f"{c} string" for c in SALES_COLUMNS[1:]))
+    numbered = with_row_ids(landed)
+    node = numbered._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "RepartitionByExpression":
+        node = node.children().head()
+    assert "brand" not in node.output().mkString(",")
+    got = [tuple(r) for r in numbered.orderBy("id").select("id", *SALES_COLUMNS).collect()]
+    ordered = sorted((r[1:] for r in rows), key=lambda r: [(t is not None, t or "") for t in r[1:]])
+    assert got == [((5 << 32) + k, *r) for k, r in enumerate(ordered)]
