@@ -35,6 +35,7 @@ def test_raw_files_load_once_and_every_line_is_accounted_for(spark, workdir):
          ("b.tsv", "silver", "2020-01-03", "L", "2.50")]
     first = load()
     assert sorted(map(str, first.collect())) == sorted(map(str, load().collect()))
+    assert not [f for f in first.inputFiles() if "/landing/sales/" in f]  # silver tells each row's file by itself
     got = [(r.file_name, r.layer, str(r.sale_date), r.channel, str(r.amount)) for r in first.collect()]
     assert sorted(map(str, got)) == sorted(map(str, [("a.tsv", "silver", "2020-01-02", "K", "1.00")] * 2 + b))
     assert [tuple(r)[:3] for r in spark.table("raw_file_channels").collect()] == [("K", "G, H", "T")]
