@@ -97,3 +97,14 @@ def test_file_in_a_folder_of_another_name_is_not_passed_over(spark, workdir):
     _put(workdir, "raw/new", "b.tsv", [HEADER])
     with pytest.raises(ValueError, match="1 file.*new/b.tsv"):
         load_from_files(spark, f"{workdir}/raw", f"{workdir}/warehouse", "passed_sales", "passed_channels")
+
+
+def test_numbering_lines_shuffles_none_of_them(spark, workdir):
+    _put(workdir, "", "t.txt", ["a", "b", "c"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        lines = read_large_text(spark, workdir + "/t.txt")
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
