@@ -59,3 +59,12 @@ def test_duplicate_keys_reports_null_and_repeats(spark):
 
 def test_sales_columns_order():
     assert SALES_COLUMNS[0] == "sale_date" and SALES_COLUMNS[9] == "amount"
+
+
+def test_dimensions_come_from_sales_without_ids(spark):
+    files = spark.createDataFrame([], "file_id long, file_name string, kind string, extract_date date, received_at timestamp")
+    lookup = spark.createDataFrame([], "file_id long, channel string, trade_group string, trade_type string")
+    refined = _refined(spark, [(1, D, 10, "B", "K", "P", "C", "N", 1), (2, D, 11, "B", "K", "P", "C", "M", 2)])
+    built = star.Star(refined.where("id > 0"), files, lookup, refined.drop("id"))
+    assert sorted(r.flavor_code for r in built.products.collect()) == [10, 11]
+    assert sorted((r.sale_id, r.package_id) for r in built.fact.collect()) == [(1, 2), (2, 1)]
