@@ -68,3 +68,13 @@ def test_dimensions_come_from_sales_without_ids(spark):
     built = star.Star(refined.where("id > 0"), files, lookup, refined.drop("id"))
     assert sorted(r.flavor_code for r in built.products.collect()) == [10, 11]
     assert sorted((r.sale_id, r.package_id) for r in built.fact.collect()) == [(1, 2), (2, 1)]
+
+
+def test_repeated_sales_are_counted_where_equal_rows_meet(spark):
+    files = spark.createDataFrame(
+        [(1, "a", "sales", "fields", D, datetime.datetime(2020, 1, 3))],
+        "file_id long, file_name string, kind string, form string, extract_date date, received_at timestamp")
+    rows = spark.createDataFrame([(1, *[v] * 13) for v in ("x", "x", None, None, "y")], "file_id long, " + ", ".join(f"{c} string" for c in SALES_COLUMNS))
+    report = quality.duplicate_sales_report(files, rows)
+    assert "REPARTITION_BY_COL" in report._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in report.collect()] == [("a", 5, 3, 2)]
