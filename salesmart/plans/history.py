@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.relational import broadcast_stored, materialize
 from salesmart.plans.landing import clean_channels
 from salesmart.schemas import SALES_COLUMNS, TOTAL_TYPE
 from salesmart.sources.deliveries import current_deliveries
@@ -66,29 +67,31 @@ def sales_changes(files: DataFrame, typed: DataFrame) -> DataFrame:
 
     ``typed`` is as for :func:`monthly_restatements`. Returns one row per
     delivery and distinct sale whose number of copies changed, with ``change``,
-    the new number less the old. Every delivery's copies are counted once: they
-    are added by it, and taken off by the next delivery of the file.
+    the new number less the old. Every sale is added by its delivery, and taken
+    off by the next delivery of the file. The sales are shuffled once: those of one
+    month that arrived on one day come back together, so they can be written as they lie.
     """
     order = Window.partitionBy("file_name").orderBy("received_at", "file_id")
-    deliveries = files.where(F.col("kind") == "sales").select(
-        "file_id", "file_name", "received_at", F.lead("file_id").over(order).alias("next_id"))
-    copies = typed.groupBy("file_id", *SALES_COLUMNS).agg(F.count("*").alias("n")).join(
-        deliveries.select("file_id", "next_id"), "file_id")
-    moves = F.array(
-        F.struct("file_id", F.col("n").alias("change")), F.struct(F.col("next_id").alias("file_id"), (-F.col("n")).alias("change")))
-    changes = copies.select(F.explode(moves).alias("m"), *SALES_COLUMNS).where("m.file_id is not null").groupBy(
-        "m.file_id", *SALES_COLUMNS).agg(F.sum("m.change").alias("change")).where("change != 0")
-    return changes.join(deliveries.drop("next_id"), "file_id").select("file_id", "file_name", "received_at", *SALES_COLUMNS, "change")
+    arrival = F.struct("file_id", F.to_date("received_at").alias("received_on"))
+    deliveries = broadcast_stored(materialize(files.where(F.col("kind") == "sales").select(
+        "file_id", "file_name", "received_at", arrival.alias("this"), F.lead(arrival).over(order).alias("next"))))
+    moves = F.array(F.struct("this.*", F.lit(1).alias("copies")), F.struct("next.*", F.lit(-1).alias("copies")))
+    moved = typed.join(deliveries.select("file_id", "this", "next"), "file_id").select(F.explode(moves).alias("m"), *SALES_COLUMNS)
+    place = ["received_on", "month"]
+    changes = moved.where("m.file_id is not null").select("m.*", F.trunc("sale_date", "month").alias("month"), *SALES_COLUMNS).repartition(
+        *place).groupBy(*place, "file_id", *SALES_COLUMNS).agg(F.sum("copies").alias("change")).where("change != 0")
+    return changes.join(deliveries.select("file_id", "file_name", "received_at"), "file_id").select(
+        "file_id", "file_name", "received_at", *SALES_COLUMNS, "change")
 
 
 def write_changes(changes: DataFrame, path: str) -> None:
-    """Write a feed by day of arrival, each day sorted by delivery.
+    """Write a feed by day of arrival, as :func:`sales_changes` returns it, each file sorted by delivery.
 
     :func:`changes_of` reads one delivery from the files of its day, and of
     those only the row groups that hold it.
     """
     by_day = changes.withColumn("received_on", F.to_date("received_at"))
-    by_day.hint("rebalance", "received_on").sortWithinPartitions("received_on", "file_id").write.partitionBy("received_on").parquet(path)
+    by_day.sortWithinPartitions("received_on", "file_id").write.partitionBy("received_on").parquet(path)
 
 
 def changes_of(feed: DataFrame, delivery: Row) -> DataFrame:

@@ -83,3 +83,10 @@ def test_change_feed_sums_to_what_is_held_and_reads_by_delivery(spark, workdir):
     feed = spark.read.parquet(f"{workdir}/feed")
     by_delivery = {r.file_id: {c.brand: c.change for c in changes_of(feed, r).collect()} for r in files.collect()}
     assert by_delivery == {1: {"x": 2, "y": 1}, 2: {"x": 1}, 3: {}, 4: {"x": -1, "y": -1, None: 1}}
+
+
+def test_changed_sales_are_shuffled_once(spark):
+    files = spark.createDataFrame([delivery(1, "a", 1, 10), delivery(2, "a", 1, 20)], FILES)
+    typed = spark.createDataFrame([], "file_id long, " + ", ".join(f"{c} {'date' if c == 'sale_date' else 'string'}" for c in SALES_COLUMNS))
+    plan = sales_changes(files, typed.repartition(3))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
