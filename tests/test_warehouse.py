@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans.warehouse import Inputs, Warehouse, load_warehouse
 from salesmart.schemas import SALES_COLUMNS
+from salesmart.sources import layers
 
 T0 = datetime.datetime(2020, 1, 5, 6, 0, 0)
 
@@ -138,3 +139,18 @@ def test_days_without_changes_keep_their_files(spark, workdir):
     before = sorted(map(str, wh.landed().collect()))
     report = {str(r.sale_date): tuple(r)[1:] for r in wh.compact().collect()}
     assert report["2020-01-02"] == (1, 3, 1) and sorted(map(str, wh.landed().collect())) == before
+
+
+def test_silver_of_few_loads_is_not_gathered(spark, workdir, monkeypatch):
+    replace, gathered = layers.replace_days, []
+
+    def replaced(*args, **options):
+        gathered.append(options["gathered"])
+        replace(*args, **options)
+
+    monkeypatch.setattr(layers, "replace_days", replaced)
+    inputs = _inputs(spark, [(1, "A", 0), (2, "B", 1), (3, "A", 2)], ROWS)
+    wh = Warehouse(spark, workdir)
+    wh.load(inputs, max_deliveries=2)
+    wh.load(inputs)
+    assert gathered == [True, True] and sorted(r[2:] for r in _silver(wh)) == [("K", "7.00"), ("L", "5.00")]
